@@ -68,10 +68,17 @@ def conform_sources(cocktail_db: DataFrame | None, boston: DataFrame | None) ->
 
 def recipe_headers(lines: DataFrame) -> DataFrame:
     """One header per (source, name): the greatest raw category and glass by byte
-    order, each chosen independently, NULLs ignored."""
+    order, each chosen independently, NULLs ignored.
+
+    The same aggregation counts the recipe's lines, its importable lines and
+    its lines with an oversized position, so the abort checks and the import
+    counters need no further pass over the lines."""
     return lines.groupBy("source", "name").agg(
         F.max("category").alias("category"),
         F.max("glass").alias("raw_glass"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(valid_line()).alias("valid_lines"),
+        F.count_if(F.col("position_overflow") & F.col("ingredient").isNotNull()).alias("overflow_lines"),
     ).withColumn("glass", text.normalize_glass("raw_glass"))
 
 
@@ -143,23 +150,18 @@ def last_lines(lines: DataFrame) -> DataFrame:
                     F.col("w.measure").alias("quantity")))
 
 
-def abort_checks(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def abort_checks(headers: DataFrame) -> DataFrame:
     """Problems that make an import fail, one row per (source, name, problem):
     a NULL recipe name, a winning glass that is non-empty but all whitespace,
-    and an all-digit position above the INT range on a line with an ingredient."""
-    if headers is None:
-        headers = recipe_headers(lines)
-    null_names = (lines.filter(F.col("name").isNull())
-                  .groupBy("source").agg(F.count(F.lit(1)).alias("lines"))
-                  .select("source", F.lit(None).cast("string").alias("name"),
-                          F.lit("null_name").alias("problem"), "lines"))
-    blank_glass_recipes = headers.filter((F.col("raw_glass") != "") & text.is_blank("raw_glass")).select("source", "name")
-    blank_glass = (lines.join(blank_glass_recipes, ["source", "name"], "left_semi")
-                   .groupBy("source", "name").agg(F.count(F.lit(1)).alias("lines"))
+    and an all-digit position above the INT range on a line with an ingredient.
+    ``headers`` are the output of ``recipe_headers``."""
+    null_names = (headers.filter(F.col("name").isNull())
+                  .select("source", "name", F.lit("null_name").alias("problem"), "lines"))
+    blank_glass = (headers.filter((F.col("raw_glass") != "") & text.is_blank("raw_glass"))
                    .select("source", "name", F.lit("blank_glass").alias("problem"), "lines"))
-    overflow = (lines.filter(F.col("position_overflow") & F.col("ingredient").isNotNull())
-                .groupBy("source", "name").agg(F.count(F.lit(1)).alias("lines"))
-                .select("source", "name", F.lit("position_overflow").alias("problem"), "lines"))
+    overflow = (headers.filter(F.col("overflow_lines") > 0)
+                .select("source", "name", F.lit("position_overflow").alias("problem"),
+                        F.col("overflow_lines").alias("lines")))
     return null_names.unionByName(blank_glass).unionByName(overflow)
 
 
@@ -167,9 +169,9 @@ class ImportAborted(RuntimeError):
     """Raised when staging data holds a problem that fails the whole import."""
 
 
-def require_clean(lines: DataFrame, headers: DataFrame | None = None) -> None:
+def require_clean(headers: DataFrame) -> None:
     """Fail before writing anything when an abort condition holds."""
-    first = abort_checks(lines, headers).head(1)
+    first = abort_checks(headers).head(1)
     if first:
         row = first[0]
         raise ImportAborted(f"import aborted: {row['problem']} in {row['source']} recipe {row['name']!r}")

@@ -18,7 +18,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jigger import schemas
@@ -75,12 +75,11 @@ class ImportPlan:
     def summary(self) -> DataFrame:
         """Per-source counters: recipes upserted (updates included), lines linked
         before deduplication; skipped and name conflicts are always 0."""
-        recipes = self.headers.groupBy("source").agg(F.count(F.lit(1)).alias("recipes_upserted"))
-        relations = (self.lines.filter(staging.valid_line())
-                     .groupBy("source").agg(F.count(F.lit(1)).alias("relations_upserted")))
+        counts = self.headers.groupBy("source").agg(F.count_if(F.col("name").isNotNull()).alias("recipes_upserted"),
+                                                    F.sum("valid_lines").alias("relations_upserted"))
         spark = self.lines.sparkSession
         chosen = spark.createDataFrame([(s,) for s in self.sources], "source string")
-        return (chosen.join(recipes, "source", "left").join(relations, "source", "left")
+        return (chosen.join(counts, "source", "left")
                 .select("source",
                         F.coalesce("recipes_upserted", F.lit(0)).cast("bigint").alias("recipes_upserted"),
                         F.lit(0).cast("bigint").alias("recipes_skipped"),
@@ -105,7 +104,7 @@ class ImportPlan:
 
     def check(self) -> None:
         """Raise if the selected lines hold a condition that fails the import."""
-        staging.require_clean(self.lines, self.headers)
+        staging.require_clean(self.headers)
 
 
 def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...], limit: int = 0,
@@ -139,10 +138,10 @@ def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...], li
 def run_import(spark: SparkSession, plan: ImportPlan, store: CatalogStore, label: str = "",
                check_counts: bool = False) -> tuple[str, dict[str, int]]:
     """Check the abort conditions, then write the four tables as one new version."""
-    plan.check()
     persisted = [plan.headers.persist(StorageLevel.MEMORY_AND_DISK),
                  plan.winners.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
+        plan.check()
         return store.publish(plan.catalog().import_tables(), label=label, check_counts=check_counts)
     finally:
         for df in persisted:
@@ -266,3 +265,18 @@ def dim_ingredient(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated feed lines with recipe and ingredient names replaced by ids."""
     return _plan_both(spark, tables_dir).resolved.select("source", "name", "ingredient", "cocktail_id", "ingredient_id")
+
+
+def imported_recipe_card(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Import both feeds (without writing) and show one recipe's card in serving
+    order: the recipe is picked by a seeded hash among recipes with a card."""
+    cat = _plan_both(spark, tables_dir).catalog()
+    recipes = cat.cocktail.select(F.col("id").alias("cocktail_id"), "name")
+    ingredients = cat.ingredient.select(F.col("id").alias("ingredient_id"), F.col("name").alias("ingredient"))
+    card = (cat.cocktail_ingredient.join(recipes, "cocktail_id").join(ingredients, "ingredient_id")
+            .select("cocktail_id", "name", "ingredient", "ingredient_order", "quantity"))
+    pick = card.agg(F.min_by("cocktail_id", F.struct(F.xxhash64(F.lit(seed), "cocktail_id"), "cocktail_id"))
+                    .alias("cocktail_id"))
+    one = card.join(F.broadcast(pick), "cocktail_id")  # pick is a single row
+    w = Window.orderBy(F.asc_nulls_last("ingredient_order"), F.asc("ingredient"))
+    return one.withColumn("card_rank", F.row_number().over(w).cast("int"))

@@ -255,7 +255,7 @@ WHERE ingredient IS NULL OR {strip_sql('ingredient')} = '' OR position_overflow
 
 def staging_abort_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging problems that would make an import of both feeds fail."""
-    return staging.abort_checks(_both(spark, tables_dir))
+    return staging.abort_checks(staging.recipe_headers(_both(spark, tables_dir)))
 
 
 STAGING_ABORT_CHECKS_SQL = f"""
