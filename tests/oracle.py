@@ -14,7 +14,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        source = os.path.join(path, "*.parquet") if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
     out = con.execute(sql).fetchall()
     con.close()
     return [tuple(_plain(v) for v in r) for r in out]
