@@ -280,3 +280,64 @@ def imported_recipe_card(spark: SparkSession, tables_dir: str, seed: int = 42) -
     one = card.join(F.broadcast(pick), "cocktail_id")  # pick is a single row
     w = Window.orderBy(F.asc_nulls_last("ingredient_order"), F.asc("ingredient"))
     return one.withColumn("card_rank", F.row_number().over(w).cast("int"))
+
+
+def _summary_sql(where: str = "") -> str:
+    from jigger.functions.sql import LINES_SQL, strip_sql
+    return f"""
+SELECT source, count(DISTINCT name) AS recipes_upserted, CAST(0 AS BIGINT) AS recipes_skipped,
+       count(*) FILTER (WHERE ingredient IS NOT NULL AND {strip_sql('ingredient')} <> '') AS relations_upserted,
+       CAST(0 AS BIGINT) AS name_conflicts
+FROM ({LINES_SQL}) {where} GROUP BY source
+"""
+
+
+IMPORT_SUMMARY_SQL = _summary_sql()
+IMPORT_COCKTAIL_DB_SQL = _summary_sql("WHERE source = 'the_cocktail_db'")
+IMPORT_BOSTON_SQL = _summary_sql("WHERE source = 'boston_cocktails'")
+
+
+def _limited_sql(limit: int) -> str:
+    from jigger.functions.sql import LINES_SQL, strip_sql
+    return f"""
+WITH picked AS (SELECT source, name FROM (
+    SELECT source, name, row_number() OVER (PARTITION BY source ORDER BY name ASC NULLS LAST) AS r
+    FROM (SELECT DISTINCT source, name FROM ({LINES_SQL}))) WHERE r <= {limit})
+SELECT l.source, count(DISTINCT l.name) AS recipes_upserted, CAST(0 AS BIGINT) AS recipes_skipped,
+       count(*) FILTER (WHERE l.ingredient IS NOT NULL AND {strip_sql('l.ingredient')} <> '') AS relations_upserted,
+       CAST(0 AS BIGINT) AS name_conflicts
+FROM ({LINES_SQL}) l JOIN picked p ON p.source = l.source AND p.name = l.name GROUP BY l.source
+"""
+
+
+IMPORT_LIMITED_SQL = _limited_sql(1000)
+
+
+def _import_counts_sql() -> str:
+    from jigger.functions.sql import HEADERS_SQL, VALID_LINES_SQL
+    return f"""
+WITH h AS ({HEADERS_SQL}),
+w AS (SELECT DISTINCT source, name, ingredient_key AS ingredient FROM ({VALID_LINES_SQL})),
+rc AS (SELECT w.*, coalesce(CAST(c.id AS VARCHAR), 'new:' || w.source || ':' || w.name) AS cid
+       FROM w LEFT JOIN cocktail c ON c.name = w.name AND c.source = w.source),
+ri AS (SELECT rc.*, coalesce(CAST(i.id AS VARCHAR), 'new:' || rc.ingredient) AS iid
+       FROM rc LEFT JOIN ingredient i ON i.name = rc.ingredient),
+pairs AS (SELECT DISTINCT cid, iid FROM ri),
+stored AS (SELECT DISTINCT CAST(cocktail_id AS VARCHAR) AS cid, CAST(ingredient_id AS VARCHAR) AS iid
+           FROM cocktail_ingredient)
+SELECT 'glass_type' AS table_name, (SELECT count(*) FROM glass_type)
+       + (SELECT count(DISTINCT glass) FROM h WHERE glass IS NOT NULL AND glass NOT IN (SELECT name FROM glass_type)) AS rows
+UNION ALL
+SELECT 'ingredient', (SELECT count(*) FROM ingredient)
+       + (SELECT count(DISTINCT ingredient) FROM w WHERE ingredient NOT IN (SELECT name FROM ingredient WHERE name IS NOT NULL))
+UNION ALL
+SELECT 'cocktail', (SELECT count(*) FROM cocktail)
+       + (SELECT count(*) FROM h WHERE NOT EXISTS (SELECT 1 FROM cocktail c WHERE c.name = h.name AND c.source = h.source))
+UNION ALL
+SELECT 'cocktail_ingredient', (SELECT count(*) FROM cocktail_ingredient)
+       + (SELECT count(*) FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.cid = p.cid AND s.iid = p.iid))
+"""
+
+
+IMPORT_ALL_SOURCES_SQL = _import_counts_sql()
+WRITE_CATALOG_SQL = IMPORT_ALL_SOURCES_SQL
