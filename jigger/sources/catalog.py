@@ -117,23 +117,31 @@ class CatalogStore:
         computed before writing, else nothing is published.
         """
         version = f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        counts: dict[str, int] = {}
+        expected: dict[str, int] = {}
         for name, df in tables.items():
-            path = self.version_path(version, name)
             out = _conform(df, name)
             if check_counts:
-                expected = out.count()
-            out.write.mode("errorifexists").parquet(path)
-            stored = self.spark.read.parquet(path).count()
-            if check_counts and stored != expected:
-                raise RuntimeError(f"{name}: stored {stored} rows, expected {expected}")
-            counts[name] = stored
+                expected[name] = out.count()
+            out.write.mode("errorifexists").parquet(self.version_path(version, name))
+        counts = self._stored_counts(version, list(tables))
+        for name, n in expected.items():
+            if counts[name] != n:
+                raise RuntimeError(f"{name}: stored {counts[name]} rows, expected {n}")
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         record = self.spark.createDataFrame(
             [(version, now, label, name, counts[name]) for name in tables], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         return version, counts
 
+    def _stored_counts(self, version: str, names: list[str]) -> dict[str, int]:
+        """Row counts of stored tables, read back in one job."""
+        parts = [self.spark.read.parquet(self.version_path(version, n)).select(F.lit(n).alias("t")) for n in names]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        found = {r["t"]: r["n"] for r in union.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return {n: int(found.get(n, 0)) for n in names}
+
     def counts(self, version: str) -> DataFrame:
         """Row counts recorded when the version was published."""
         log = self._log()
