@@ -137,9 +137,14 @@ def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...], li
 
 def run_import(spark: SparkSession, plan: ImportPlan, store: CatalogStore, label: str = "",
                check_counts: bool = False) -> tuple[str, dict[str, int]]:
-    """Check the abort conditions, then write the four tables as one new version."""
-    persisted = [plan.headers.persist(StorageLevel.MEMORY_AND_DISK),
-                 plan.winners.persist(StorageLevel.MEMORY_AND_DISK)]
+    """Check the abort conditions, then write the four tables as one new version.
+
+    The headers and winning lines feed every table, and the dimensions and
+    merged recipes feed the link table, so they are kept (memory, spilling to
+    disk) for the run instead of being recomputed by each write; a lost block
+    is rebuilt from its lineage."""
+    persisted = [df.persist(StorageLevel.MEMORY_AND_DISK)
+                 for df in (plan.headers, plan.winners, plan.glass_dim, plan.ingredient_dim, plan.cocktails)]
     try:
         plan.check()
         return store.publish(plan.catalog().import_tables(), label=label, check_counts=check_counts)
