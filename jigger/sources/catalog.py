@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,12 +118,20 @@ class CatalogStore:
         computed before writing, else nothing is published.
         """
         version = f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-        expected: dict[str, int] = {}
-        for name, df in tables.items():
+
+        def write(name: str, df: DataFrame) -> int | None:
             out = _conform(df, name)
-            if check_counts:
-                expected[name] = out.count()
+            n = out.count() if check_counts else None
             out.write.mode("errorifexists").parquet(self.version_path(version, name))
+            return n
+
+        # The tables are independent jobs: submitted together, a small table's
+        # tasks fill executors a large table leaves idle. Nothing is published
+        # unless every write succeeds.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(write, name, df) for name, df in tables.items()}
+            results = {name: f.result() for name, f in futures.items()}
+        expected = {name: n for name, n in results.items() if n is not None}
         counts = self._stored_counts(version, list(tables))
         for name, n in expected.items():
             if counts[name] != n:
