@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from jigger import schemas
 from jigger.functions import text
+from jigger.session import shared_dir
 
 LINE_COLUMNS = ("source", "name", "category", "glass", "ingredient_order", "raw_position",
                 "position_overflow", "ingredient", "measure")
@@ -87,14 +88,14 @@ def first_names(lines: DataFrame, limit: int, sources: tuple[str, ...]) -> DataF
     with their rank. ``limit`` 0 means every name; a negative limit is an error.
 
     Each source is a bounded top-k (``TakeOrderedAndProject``): every partition
-    keeps at most ``limit`` names, so no task sees more than that many.
+    keeps at most ``limit`` names, so no task sees more than that many. Without
+    a limit, the names are ranked by a distributed sort.
     """
     if limit < 0:
         raise ValueError("limit must be zero or positive")
     names = lines.select("source", "name").distinct()
     if limit == 0:
-        w = Window.partitionBy("source").orderBy(F.asc_nulls_last("name"))
-        return names.withColumn("name_rank", F.row_number().over(w))
+        return _rank_all_names(names)
     parts = []
     for source in sources:
         top = (names.filter(F.col("source") == source)
@@ -116,6 +117,30 @@ def select_recipes(lines: DataFrame, limit: int, sources: tuple[str, ...]) -> Da
     return lines.join(F.broadcast(picked), ["source", "name"], "left_semi")
 
 
+def _rank_all_names(names: DataFrame) -> DataFrame:
+    """Rank every distinct (source, name) within its source, names in byte
+    order with NULL last, without a window over a whole source.
+
+    A range-partitioned sort numbers the rows inside each partition; one row
+    per partition gives the partition offsets, and a name's rank is its global
+    position minus the first position of its source. The numbered rows are
+    checkpointed so both uses see the same numbering."""
+    shared_dir(names.sparkSession)
+    tagged = (names.orderBy(F.asc("source"), F.asc_nulls_last("name"))
+              .select("source", "name", F.spark_partition_id().alias("_p"),
+                      F.monotonically_increasing_id().alias("_m"))
+              .checkpoint())
+    per_part = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    # One row per partition of the sort: bounded by the partition count.
+    pos = (tagged.join(F.broadcast(offsets), "_p")
+           .select("source", "name",
+                   (F.col("_off") + F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)).alias("_pos")))
+    first = pos.groupBy("source").agg(F.min("_pos").alias("_first"))
+    return pos.join(first, "source").select("source", "name", (F.col("_pos") - F.col("_first") + 1).alias("name_rank"))
+
+
 def valid_line(ingredient: Column | str = "ingredient") -> Column:
     """A line is importable when its ingredient has visible text after strip."""
     return text.has_text(ingredient)

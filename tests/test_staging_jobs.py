@@ -49,3 +49,21 @@ def test_job_matches_sql(spark, data_dir, folder, name, job, sql):
     want = duckdb_rows(tables_dir, sql)
     assert len(got) == len(want), name
     assert same_rows(got, want), name
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rank_of_every_name_matches_sql(spark, data_dir, folder):
+    """With no limit, every name is ranked (by a distributed sort, not a window
+    over a whole feed); the ranks equal SQL's row_number over each feed."""
+    from jigger import schemas
+    from jigger.functions.sql import LINES_SQL
+    from jigger.operators import staging
+
+    tables_dir = os.path.join(data_dir, folder)
+    got = spark_rows(staging.first_names(sj._both(spark, tables_dir), 0, schemas.SOURCES)
+                     .select("source", "name", "name_rank"))
+    want = duckdb_rows(tables_dir, f"""
+SELECT source, name, row_number() OVER (PARTITION BY source ORDER BY name ASC NULLS LAST) AS name_rank
+FROM (SELECT DISTINCT source, name FROM ({LINES_SQL}))""")
+    assert len(got) == len(want)
+    assert same_rows(got, want)
