@@ -148,3 +148,41 @@ def test_recommendations_are_unrated_ranked_and_no_worse_than_the_mean(spark, sm
     mean = fit_part.agg(F.avg("rating")).head()[0]
     baseline = test_part.agg(F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).head()[0]
     assert rec.evaluate(spark, small_dir) <= baseline * 1.05
+
+
+def test_incremental_batches_equal_month_by_month_replay(spark, small_dir):
+    from jigger.plans import incremental
+    from jigger.sources.tables import read_cocktail_db
+
+    feed = read_cocktail_db(spark, small_dir, with_arrival=True).select(
+        "drink", "category", "glass", F.date_trunc("month", "loaded_at").alias("month")).collect()
+    glass_names = {r.id: r.name for r in read_table(spark, small_dir, "glass_type").collect()}
+    # Every stored row of a recipe is merged; a key stored twice stays twice.
+    state = defaultdict(list)
+    for r in read_table(spark, small_dir, "cocktail").filter(F.col("source") == "the_cocktail_db").collect():
+        state[r.name].append([r.category, glass_names.get(r.glass_type_id)])
+    by_month = defaultdict(lambda: defaultdict(list))
+    last = {}
+    for r in feed:
+        if r.drink is None:
+            continue
+        if r.month is not None:
+            by_month[r.month][r.drink].append(r)
+            last[r.drink] = max(last.get(r.drink, r.month), r.month)
+        else:
+            last.setdefault(r.drink, None)
+    for month in sorted(by_month):
+        for drink, rows in by_month[month].items():
+            cats = [x.category for x in rows if x.category is not None]
+            glasses = [x.glass for x in rows if x.glass is not None]
+            raw = max(glasses) if glasses else None
+            glass = raw.strip().title() if raw is not None and raw.strip() else None
+            if drink not in state:
+                state[drink].append([None, None])
+            for current in state[drink]:
+                current[0] = max(cats) if cats else None
+                if glass is not None:
+                    current[1] = glass
+    want = sorted((d, cat, glass, last[d]) for d in last for cat, glass in state.get(d, []))
+    got = sorted(tuple(r) for r in incremental.import_incremental_batches(spark, small_dir).collect())
+    assert got == want
