@@ -186,3 +186,24 @@ def test_incremental_batches_equal_month_by_month_replay(spark, small_dir):
     want = sorted((d, cat, glass, last[d]) for d in last for cat, glass in state.get(d, []))
     got = sorted(tuple(r) for r in incremental.import_incremental_batches(spark, small_dir).collect())
     assert got == want
+
+
+def test_resolved_ids_map_back_to_their_names(spark, small_dir):
+    from jigger.plans import imports
+
+    recipes = {r.id: (r.name, r.source) for r in imports.merge_cocktails(spark, small_dir).collect()}
+    ingredients = {r.id: r.name for r in imports.dim_ingredient(spark, small_dir).collect()}
+    rows = imports.resolve_surrogate_keys(spark, small_dir).collect()
+    assert rows
+    for r in rows:
+        assert recipes[r.cocktail_id] == (r.name, r.source)
+        assert ingredients[r.ingredient_id] == r.ingredient
+
+
+def test_inserted_links_get_the_defaults(spark, small_dir):
+    from jigger.plans import imports
+
+    rows = imports.apply_defaults(spark, small_dir).collect()
+    assert rows
+    assert all(r.optional is False and r.created_at == imports.DEFAULT_RUN_AT for r in rows)
+    assert all(r.unit is None and r.notes is None for r in rows)
