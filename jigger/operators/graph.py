@@ -1,48 +1,102 @@
-"""Connected components over bipartite graphs, and dense integer indexes.
-
-Components are found by min-label propagation between two node kinds:
-"members" (the nodes whose grouping is wanted) and "connectors" (what links
-them, such as the recipes two ingredients share). Working on the bipartite
-graph means no member pairs are ever formed: each round is two joins and two
-min-aggregations over the edge list, and both aggregations combine on the map
-side, so a connector or member touching a huge number of edges never lands in
-one task whole. Labels are checkpointed to the shared folder after every round,
-which cuts the lineage and lets a lost executor resume from the last round.
+"""Connected components, and dense integer indexes.
+
+Components are found by contraction. In every round each node picks the
+neighbour that comes first in a random order, the picked nodes become the nodes
+of the next, smaller graph, and edges inside a picked group disappear. The number
+of nodes falls by a constant factor per round whatever the shape of the graph, so
+a chain of n members takes on the order of log n rounds. Before each round every
+partition replaces its own edges by a spanning forest, found by union-find, so
+dense groups shrink before anything is shuffled.
+
+Groups that many members share (a recipe, a name) are given as a bipartite graph:
+every member is linked to the group's smallest member, so no member pairs are
+formed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jigger.session import shared_dir
+from jigger.session import save_table, shared_dir
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of one partition by (node, root) edges that connect the same nodes."""
+    parent: dict = {}
+
+    def root(x):
+        top = x
+        while parent.setdefault(top, top) != top:
+            top = parent[top]
+        while parent[x] != top:
+            parent[x], x = top, parent[x]
+        return top
+
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            a, b = root(a), root(b)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    nodes = [x for x in parent if root(x) != x]
+    for start in range(0, len(nodes), 50_000):
+        part = nodes[start:start + 50_000]
+        yield pa.RecordBatch.from_arrays([pa.array([root(x) for x in part], schema.field(0).type),
+                                          pa.array(part, schema.field(1).type)], schema=schema)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node that has an edge to another node.
+
+    ``edges`` has columns ``a`` and ``b`` of one orderable type (long or string); the
+    direction, repeated edges, loops and NULL ends don't matter. ``component`` is the
+    smallest node of the component.
+    """
+    def tidy(pairs: DataFrame) -> DataFrame:
+        return save_table(pairs.where("a != b").mapInArrow(_forest, pairs.schema).distinct(), "components")
+
+    pairs = tidy(edges.select("a", "b"))
+    steps: list[DataFrame] = []
+    while not pairs.isEmpty():
+        order = F.struct(F.xxhash64(F.lit(len(steps)), "y").alias("rank"), F.col("y").alias("label"))
+        near = (pairs.select(F.col("a").alias("x"), F.col("b").alias("y"))
+                .unionByName(pairs.select(F.col("b").alias("x"), F.col("a").alias("y"))))
+        near = near.unionByName(near.select("x", F.col("x").alias("y")))
+        step = save_table(near.groupBy("x").agg(F.min(order)["label"].alias("label")), "components")
+        steps.append(step)
+        pairs = tidy(pairs.join(step.select(F.col("x").alias("a"), F.col("label").alias("la")), "a")
+                     .join(step.select(F.col("x").alias("b"), F.col("label").alias("lb")), "b")
+                     .select(F.col("la").alias("a"), F.col("lb").alias("b")))
+    if not steps:
+        return pairs.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    found = steps.pop()
+    while steps:
+        later = found.select(F.col("x").alias("label"), F.col("label").alias("last"))
+        found = save_table(steps.pop().join(later, "label", "left")
+                           .select("x", F.coalesce("last", "label").alias("label")), "components")
+    smallest = save_table(found.groupBy("label").agg(F.min("x").alias("component")), "components")
+    return found.join(smallest, "label").select(F.col("x").alias("node"), "component")
 
 
-def bipartite_components(edges: DataFrame, members: DataFrame, max_rounds: int = 100) -> DataFrame:
+def bipartite_components(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Label every member with the smallest member id of its component.
 
     ``edges`` has columns ``member`` and ``connector``; ``members`` has ``member``
     (every member, including those without edges). Returns ``member`` and
     ``component``.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)  # make sure checkpoints have a home
-    edges = edges.select("member", "connector").dropna().distinct()
-    labels = members.select("member").distinct().withColumn("component", F.col("member")).checkpoint()
-    for _ in range(max_rounds):
-        via = (edges.join(labels, "member").groupBy("connector")
-               .agg(F.min("component").alias("via")))
-        offered = (edges.join(via, "connector").groupBy("member")
-                   .agg(F.min("via").alias("offered")))
-        updated = (labels.join(offered, "member", "left")
-                   .select("member", F.least("component", F.coalesce("offered", "component")).alias("component"),
-                           (F.coalesce("offered", "component") < F.col("component")).alias("moved"))
-                   .checkpoint())
-        moved = updated.filter("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = save_table(edges.select("member", "connector").dropna().distinct(), "components")
+    first = save_table(edges.groupBy("connector").agg(F.min("member").alias("a")), "components")
+    links = edges.join(first, "connector").select("a", F.col("member").alias("b"))
+    found = save_table(connected_components(links), "components")
+    return (members.select("member").distinct()
+            .join(found.withColumnRenamed("node", "member"), "member", "left")
+            .select("member", F.coalesce("component", "member").alias("component")))
 
 
 def with_component_size(labels: DataFrame) -> DataFrame:

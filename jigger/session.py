@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -61,3 +61,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/jigger/{purpose}/{uuid.uuid4().hex}"
+
+
+def save_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage: a lost executor is replaced without redoing the work
+    behind the table, and later joins see an input with an exchange of its own,
+    which adaptive execution can split where a key is hot.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
