@@ -6,7 +6,8 @@ of the next, smaller graph, and edges inside a picked group disappear. The numbe
 of nodes falls by a constant factor per round whatever the shape of the graph, so
 a chain of n members takes on the order of log n rounds. Before each round every
 partition replaces its own edges by a spanning forest, found by union-find, so
-dense groups shrink before anything is shuffled.
+dense groups shrink before anything is shuffled. Once at most ``TASK_EDGES`` edges
+are left, one such pass over all of them ends the search.
 
 Groups that many members share (a recipe, a name) are given as a bipartite graph:
 every member is linked to the group's smallest member, so no member pairs are
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 from jigger.session import save_table, shared_dir
 
 
+#: Edges that one task may hold.
+TASK_EDGES = 200_000
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of one partition by (node, root) edges that connect the same nodes."""
     parent: dict = {}
@@ -62,8 +67,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     pairs = tidy(edges.select("a", "b"))
     steps: list[DataFrame] = []
-    while not pairs.isEmpty():
-        order = F.struct(F.xxhash64(F.lit(len(steps)), "y").alias("rank"), F.col("y").alias("label"))
+    order = F.struct(F.xxhash64("y").alias("rank"), F.col("y").alias("label"))
+    while left := pairs.count():
+        if left <= TASK_EDGES:
+            trees = save_table(pairs.coalesce(1).mapInArrow(_forest, pairs.schema), "components")
+            steps.append(trees.select(F.col("b").alias("x"), F.col("a").alias("label"))
+                         .unionByName(trees.select(F.col("a").alias("x"), F.col("a").alias("label")).distinct()))
+            break
         near = (pairs.select(F.col("a").alias("x"), F.col("b").alias("y"))
                 .unionByName(pairs.select(F.col("b").alias("x"), F.col("a").alias("y"))))
         near = near.unionByName(near.select("x", F.col("x").alias("y")))

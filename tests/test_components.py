@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from jigger.operators import graph
 from jigger.operators.graph import bipartite_components, connected_components
 
 
@@ -20,7 +23,9 @@ def brute(edges):
     return {x: root(x) for x in parent}
 
 
-def test_chain_star_and_random_graph(spark):
+@pytest.mark.parametrize("task_edges", [0, 200_000])
+def test_chain_star_and_random_graph(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(graph, "TASK_EDGES", task_edges)
     rng = random.Random(4)
     chain = [(i, i + 1) for i in range(1000)]
     star = [(5000, 2000 + i) for i in range(500)]
