@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jigger.llm import mixing, near_duplicates, packing, repeated_passages
+from jigger.llm import line_duplicates, mixing, near_duplicates, packing, repeated_passages
 from jigger.llm.texts import text_key
 from jigger.session import save_table
 
@@ -47,3 +47,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack(read(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def duplicate_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus up to one word."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_duplicates.remove_duplicate_lines(documents)
