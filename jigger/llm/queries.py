@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jigger.llm import line_duplicates, mixing, near_duplicates, packing, repeated_passages
+from jigger.llm import (line_duplicates, mixing, near_duplicates, packing, repeated_passages, toxicity,
+                        vector_duplicates, vector_search)
 from jigger.llm.texts import text_key
 from jigger.session import save_table
 
@@ -53,3 +54,34 @@ def duplicate_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus up to one word."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     return line_duplicates.remove_duplicate_lines(documents)
+
+
+def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(text, toxic) of the labelled documents outside the held-out fifth."""
+    labels = read(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
+    return (read(spark, tables_dir, "documents").select("doc_id", "text").where(~held_out())
+            .join(labels, "doc_id").select("text", "toxic"))
+
+
+def held_out() -> Column:
+    """Documents whose labels no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, from a model trained on four fifths of the labels."""
+    model = toxicity.fit_toxicity(labelled_documents(spark, tables_dir))
+    scored = toxicity.score_toxicity(read(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of ``embeddings`` linked by a cosine of at least 0.95."""
+    return vector_duplicates.group_near_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all ``embeddings``, by integer inner product."""
+    vectors = read(spark, tables_dir, "embeddings").select("vec_id", vector_search.integer_vector().alias("vector"))
+    return vector_search.top_matches(vectors, F.col("vec_id") % 100 == 0)
