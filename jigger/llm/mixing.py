@@ -25,7 +25,7 @@ WEIGHTS = (5, 2, 1)
 CEILING = 3.0
 #: Documents in a group, on average, and open documents' groups joined per level.
 GROUP, FAN = 20_000, 32
-_ROW = "doc_id long, text_key string, source string, size long, copies long, excerpt long, share double, part long"
+_ROW = "doc_id long, text_key binary, source string, size long, copies long, excerpt long, share double, part long"
 
 
 def word_count(text: str = "text") -> Column:

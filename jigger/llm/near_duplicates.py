@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jigger.llm.texts import U64, distinct_texts, mix64, text_key
+from jigger.llm.texts import U64, distinct_texts, mix64, text_key, unpack
 from jigger.operators.graph import connected_components
 from jigger.session import save_table
 
@@ -36,9 +36,9 @@ LEADER_ROUNDS = 3
 CHUNK = 400_000
 
 
-def shingle_set(text: str, words: int) -> np.ndarray:
+def shingle_set(text: bytes, words: int) -> np.ndarray:
     """The sorted distinct hashes of a text's runs of ``words`` words; with fewer words, of all of them as one."""
-    found = text.encode("utf-8", "surrogatepass").lower().split()
+    found = text.lower().split()
     if not found:
         return np.empty(0, U64)
     digest = xxhash.xxh3_64_intdigest
@@ -100,7 +100,7 @@ def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                sets = [shingle_set(t, words) for t in part.column("text").to_pylist()]
+                sets = [shingle_set(t, words) for t in unpack(part.column("n_bytes"), part.column("packed"))]
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys: list = [None] * len(sets)
                 if full:
@@ -113,24 +113,23 @@ def _signatures(words: int):
 
 
 def _with_sets(frame: DataFrame, words: int) -> DataFrame:
-    """Replace the text of (key, other, text) by its shingle set as bytes."""
+    """Replace the text of (key, other, n_bytes, packed) by its shingle set as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                made = [shingle_set(t, words).tobytes() for t in part.column(2).to_pylist()]
+                made = [shingle_set(t, words).tobytes() for t in unpack(part.column(2), part.column(3))]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(made, pa.binary())],
                                                  ["key", "other", "shingles"])
-    return frame.mapInArrow(run, "key string, other string, shingles binary")
+    return frame.mapInArrow(run, "key binary, other binary, shingles binary")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (key, other) whose full sets share at least ``percent`` of their union."""
     others = pairs.select(F.col("other").alias("text_key")).distinct()
-    leaders = save_table(_with_sets(texts.join(others, "text_key").select("text_key", "text_key", "text")
-                                    .toDF("key", "other", "text"), words)
+    leaders = save_table(_with_sets(texts.join(others, "text_key").select("text_key", "text_key", "n_bytes", "packed"), words)
                          .select("other", F.col("shingles").alias("theirs")), "near-duplicates")
     members = _with_sets(texts.join(pairs.withColumnRenamed("key", "text_key"), "text_key")
-                         .select("text_key", "other", "text"), words)
+                         .select("text_key", "other", "n_bytes", "packed"), words)
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -158,7 +157,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     """
     documents = documents.select("doc_id", "text")
     texts = distinct_texts(documents)
-    signed = save_table(texts.mapInArrow(_signatures(words), "text_key string, n_shingles long, bands array<long>"),
+    signed = save_table(texts.mapInArrow(_signatures(words), "text_key binary, n_shingles long, bands array<long>"),
                         "near-duplicates")
     members = signed.select(F.explode("bands").alias("band"), F.col("text_key").alias("key"), "n_shingles")
     shared = save_table(members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
@@ -200,7 +199,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     if edges is not None:
         own = own.join(groups.withColumnRenamed("node", "text_key"), "text_key", "left")
     else:
-        own = own.withColumn("component", F.lit(None).cast("string"))
+        own = own.withColumn("component", F.lit(None).cast("binary"))
     own = save_table(own.withColumn("component", F.coalesce("component", "text_key")), "near-duplicates")
     placed = save_table(documents.select("doc_id", text_key().alias("text_key")).join(own, "text_key", "left"),
                         "near-duplicates")

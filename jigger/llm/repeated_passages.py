@@ -9,11 +9,11 @@ never looked at again.
 1. Every position points to its anchor, the least of the ``GRAM``-byte strings inside
    its own ``SPAN`` bytes. Equal spans have equal anchors. An anchor that occurs once
    settles all positions that point to it.
-2. Positions of one anchor form blocks of ``BLOCK`` neighbours. The bytes that all
-   spans of a block share are its core, the bytes they cover together its hull. A core
-   that occurs once settles the block as unique; a repeated core with a single hull
-   settles it as repeated.
-3. Only what is left, the edges of repeated passages, is compared position by position.
+2. Positions of one anchor form blocks of neighbours. The bytes that all spans of a block
+   share are its core, the bytes they cover together its hull. A core that occurs once
+   settles the block as unique; a repeated core with a single hull settles it as repeated.
+3. What is left, the edges of repeated passages, is cut into smaller blocks, down to
+   single positions, whose core and hull are the span itself.
 
 Texts stay where they are on the executors' disks; only keys are shuffled, and they are
 counted on the map side first, so a passage that a third of all documents hold is no
@@ -29,10 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jigger.llm.texts import U64, distinct_texts, mix64, text_key
+from jigger.llm.texts import U64, distinct_texts, mix64, text_key, unpack
 from jigger.session import save_table
 
-SPAN, GRAM, BLOCK = 200, 32, 32
+SPAN, GRAM = 200, 32
+#: Positions in a block, level by level.
+BLOCKS = (32, 4, 1)
 #: Positions of one text that are worked on at once.
 CHUNK = 1 << 20
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
@@ -90,13 +92,13 @@ def _each(step: Callable, names: list[str], types: list[pa.DataType]) -> Callabl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                keys, texts = part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()
-                extra = _lists(part.column(2)) if part.num_columns > 2 else [None] * len(keys)
+                keys, texts = part.column(0).to_pylist(), unpack(part.column(1), part.column(2))
+                extra = _lists(part.column(3)) if part.num_columns > 3 else [None] * len(keys)
                 made = [(k, *columns) for k, t, x in zip(keys, texts, extra) for columns in step(t, x)]
                 if made:
                     counts = [len(m[1]) for m in made]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.repeat(np.array([m[0] for m in made], object), counts), pa.string())]
+                        [pa.array(np.repeat(np.array([m[0] for m in made], object), counts), pa.binary())]
                         + [pa.array(np.concatenate([m[i + 1] for m in made]), t) for i, t in enumerate(types)],
                         ["text_key", *names])
     return run
@@ -109,32 +111,34 @@ def _grams(text: bytes, _) -> Iterator[tuple]:
         yield keys.view(np.int64), counts
 
 
-def _blocks(text: bytes, repeated: list[np.ndarray]) -> Iterator[tuple]:
-    alive = np.sort(repeated[0].view(U64))
-    for at, piece in _pieces(text):
-        roll = _Roll(piece)
-        near, grams = _anchors(piece, roll)
-        start = np.arange(len(near))
-        block = (near - start) // BLOCK
-        first = np.flatnonzero(np.r_[True, (near[1:] != near[:-1]) | (block[1:] != block[:-1])])
-        last = np.r_[first[1:], len(near)] - 1
-        gram = grams[near[first]]
-        keep = alive[np.minimum(np.searchsorted(alive, gram), len(alive) - 1)] == gram
-        first, last, gram = first[keep], last[keep], gram[keep]
-        inner = near[first] - block[first] * BLOCK
-        core = mix64(roll(inner, inner - BLOCK + 1 + SPAN) ^ (gram + block[first].astype(U64)))
-        hull = roll(first, last + SPAN) + (inner - first).astype(U64)
-        yield core.view(np.int64), hull.view(np.int64), first + at, last + at
-
-
-def _spans(text: bytes, ranges: list[np.ndarray]) -> Iterator[tuple]:
-    first, size = ranges[0], ranges[1] - ranges[0] + 1
-    wanted = np.sort(np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum()))
-    for at, piece in _pieces(text):
-        start = wanted[np.searchsorted(wanted, at):np.searchsorted(wanted, at + CHUNK)] - at
-        if len(start):
-            one, two = (_Roll(piece, base)(start, start + SPAN) for base in (0, 1))
-            yield one.view(np.int64), two.view(np.int64), start + at
+def _blocks(size: int, larger: int | None) -> Callable:
+    """Blocks of ``size`` positions: all that point to repeated anchors, or those inside open blocks of ``larger``."""
+    def step(text: bytes, extra: list[np.ndarray]) -> Iterator[tuple]:
+        alive = np.sort(extra[0].view(U64))
+        for at, piece in _pieces(text):
+            roll = _Roll(piece)
+            near, grams = _anchors(piece, roll)
+            start = np.arange(len(near))
+            if larger is None:
+                keep = alive[np.minimum(np.searchsorted(alive, grams[near]), len(alive) - 1)] == grams[near]
+            else:
+                opened = np.zeros(len(near) + 1, np.int64)
+                inside = (extra[0] >= at) & (extra[0] < at + len(near))
+                np.add.at(opened, extra[0][inside] - at, 1)
+                np.add.at(opened, extra[1][inside] - at + 1, -1)
+                keep = np.cumsum(opened[:-1]) > 0
+            start, near = start[keep], near[keep]
+            if not len(start):
+                continue
+            block = (near - start) // size
+            first = np.flatnonzero(np.r_[True, (near[1:] != near[:-1]) | (block[1:] != block[:-1])])
+            last = start[np.r_[first[1:], len(near)] - 1]
+            anchor, block, first = near[first], block[first], start[first]
+            inner = anchor - block * size
+            core = mix64(roll(inner, inner - size + 1 + SPAN) ^ (grams[anchor] + block.astype(U64)))
+            hull = _Roll(piece, 1)(first, last + SPAN) + (inner - first).astype(U64)
+            yield core.view(np.int64), hull.view(np.int64), first + at, last + at
+    return step
 
 
 def _merge(text: bytes, ranges: list[np.ndarray]) -> tuple[bytes, list[dict]]:
@@ -158,46 +162,42 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     NULL texts have no row. Join on ``texts.text_key`` to return to documents.
     """
     copied = save_table(documents.where("text is not null").groupBy(text_key().alias("text_key"))
-                        .agg((F.count(F.lit(1)) > 1).alias("copied")), "passages").where("copied")
+                        .agg((F.count(F.lit(1)) > 1).alias("copied")).where("copied"), "passages")
     texts = distinct_texts(documents)
-
-    def by_text(rows: DataFrame, value) -> DataFrame:
-        return texts.join(rows.groupBy("text_key").agg(F.collect_list(value).alias("extra")), "text_key")
-
     grams = save_table(texts.mapInArrow(_each(_grams, ["gram", "n"], [pa.int64(), pa.int64()]),
-                                        "text_key string, gram long, n long"), "passages")
+                                        "text_key binary, gram long, n long"), "passages")
     again = save_table(grams.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram"), "passages")
-    blocks = save_table(by_text(grams.select("text_key", "gram").join(again, "gram"), F.col("gram")).mapInArrow(
-        _each(_blocks, ["core", "hull", "first", "last"], [pa.int64()] * 4),
-        "text_key string, core long, hull long, first long, last long"), "passages")
-    cores = save_table(blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("hull").alias("low"),
-                                                  F.max("hull").alias("high"))
-                       .where("n > 1").select("core", (F.col("low") == F.col("high")).alias("settled")), "passages")
-    blocks = save_table(blocks.select("text_key", "core", "first", "last").join(cores, "core").drop("core"),
-                        "passages")
-    spans = save_table(by_text(blocks.where("not settled"), F.struct("first", "last")).mapInArrow(
-        _each(_spans, ["one", "two", "first"], [pa.int64()] * 3),
-        "text_key string, one long, two long, first long"), "passages")
-    equal = save_table(spans.groupBy("one", "two").count().where("count > 1").drop("count"), "passages")
-    found = (spans.join(equal, ["one", "two"]).select("text_key", "first", F.col("first").alias("last"))
-             .unionByName(blocks.where("settled").select("text_key", "first", "last"))
-             .join(copied.select("text_key"), "text_key", "left_anti"))
-    whole = (texts.join(copied.select("text_key"), "text_key")
-             .where(F.octet_length("text") >= SPAN)
-             .select("text_key", F.lit(0).cast("long").alias("first"),
-                     (F.octet_length("text") - SPAN).cast("long").alias("last")))
-    ranges = found.unionByName(whole).groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
+    # What the next level looks at: anchors that repeat, then blocks that are still open.
+    left, value = grams.select("text_key", "gram").join(again, "gram"), F.col("gram")
+    found, larger = [], None
+    for size in BLOCKS:
+        lists = left.groupBy("text_key").agg(F.collect_list(value).alias("extra"))
+        blocks = save_table(texts.join(lists, "text_key").mapInArrow(
+            _each(_blocks(size, larger), ["core", "hull", "first", "last"], [pa.int64()] * 4),
+            "text_key binary, core long, hull long, first long, last long"), "passages")
+        cores = save_table(blocks.groupBy("core").agg(F.count(F.lit(1)).alias("n"), F.min("hull").alias("low"),
+                                                      F.max("hull").alias("high"))
+                           .where("n > 1").select("core", (F.col("low") == F.col("high")).alias("settled")), "passages")
+        blocks = save_table(blocks.select("text_key", "core", "first", "last").join(cores, "core").drop("core"),
+                            "passages")
+        found.append(blocks.where("settled").drop("settled"))
+        left, value, larger = blocks.where("not settled"), F.struct("first", "last"), size
+    whole = (texts.join(copied.select("text_key"), "text_key").where(F.col("n_bytes") >= SPAN)
+             .select("text_key", F.lit(0).cast("long").alias("first"), (F.col("n_bytes") - SPAN).alias("last")))
+    for part in found:
+        whole = whole.unionByName(part)
+    ranges = whole.groupBy("text_key").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
-                data = part.column(1).cast(pa.binary()).to_pylist()
-                made = [_merge(t, r) for t, r in zip(data, _lists(part.column(2)))]
+                data = unpack(part.column(1), part.column(2))
+                made = [_merge(t, r) for t, r in zip(data, _lists(part.column(3)))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(t) for t in data], pa.int64()),
                      pa.array([m[0] for m in made], pa.binary()), pa.array([m[1] for m in made], removed)],
                     ["text_key", "n_bytes", "kept", "removed"])
 
     return texts.join(ranges, "text_key", "left").mapInArrow(
-        cut, "text_key string, n_bytes long, kept binary, removed array<struct<start long, end long>>")
+        cut, "text_key binary, n_bytes long, kept binary, removed array<struct<start long, end long>>")

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +15,36 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 U64 = np.uint64
+CODEC = "zstd"
 
 
 def text_key(column: str = "text") -> Column:
     """A 128-bit fingerprint that stands for a text in joins; NULL for a NULL text."""
-    return F.md5(column)
+    return F.unhex(F.md5(column))
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """(text_key, text), one row per different text, dealt by key and kept on disk.
+    """(text_key, n_bytes, packed), one row per different text, dealt by key and kept on disk.
 
-    Copies meet on the map side first, so a text that a third of all documents share
-    is shuffled once per task. Joins on ``text_key`` leave the texts where they are and
-    move only the other side.
+    ``packed`` is the compressed text; ``unpack`` restores it. Copies meet on the map side
+    first, so a text that a third of all documents share is shuffled once per task. Joins on
+    ``text_key`` leave the texts where they are and move only the other side.
     """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).cast(pa.binary())
+            packed = [pa.compress(t.as_buffer(), CODEC, asbytes=True) for t in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pc.binary_length(texts).cast(pa.int64()),
+                                              pa.array(packed, pa.binary())], ["text_key", "n_bytes", "packed"])
+
     keyed = documents.where("text is not null").select(text_key().alias("text_key"), "text")
-    return keyed.dropDuplicates(["text_key"]).persist(StorageLevel.DISK_ONLY)
+    return (keyed.mapInArrow(pack, "text_key binary, n_bytes long, packed binary")
+            .dropDuplicates(["text_key"]).persist(StorageLevel.DISK_ONLY))
+
+
+def unpack(sizes: pa.Array, packed: pa.Array) -> list[bytes]:
+    """The UTF-8 bytes of packed texts."""
+    return [pa.decompress(p.as_buffer(), n, CODEC, asbytes=True) for n, p in zip(sizes.to_pylist(), packed)]
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
