@@ -22,11 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jigger.llm.texts import distinct_texts, text_key
 from jigger.session import save_table
 
 #: Shorter lines are too common in ordinary text to count as copies.
 MIN_WORDS = 5
+#: Up to so many documents with near copies are looked up by a broadcast of their keys; more are joined.
+BROADCAST_TEXTS = 500_000
 _PURPOSE = "lines"
 
 
@@ -75,39 +76,46 @@ def _one_edit(a: Column, b: Column) -> Column:
             .when(F.size(b) == F.size(a) + 1, differs_at_most(b, a)).otherwise(False))
 
 
-def _earlier_lines(texts: DataFrame, lines: DataFrame) -> DataFrame:
+def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """(line, at): the different lines that have an earlier near copy."""
-    halves = lines.select("line", F.explode("halves").alias("half"))
-    shared = save_table(halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high"))
+    halves = lines.select(F.col("line.a").alias("a"), F.explode("halves").alias("half"))
+    shared = save_table(halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high"))
                         .where("low < high").select("half"), _PURPOSE)
-    near = halves.join(shared, "half").select("line").distinct()
-    wanted = save_table(lines.select("line", "at").join(near, "line"), _PURPOSE)
-    by_text = wanted.groupBy("at.text_key").agg(F.collect_list(F.struct("at.number", "line", "at")).alias("wanted"))
-    split = texts.join(by_text, "text_key").select(F.split("text", "\n").alias("all"), "wanted")
+    near = save_table(halves.join(shared, "half").select("a").distinct(), _PURPOSE)
+    wanted = save_table(lines.withColumn("a", F.col("line.a")).join(near, "a").groupBy("line")
+                        .agg(F.min("at").alias("at")), _PURPOSE)
+    by_text = save_table(wanted.groupBy("at.doc_id", "at.text")
+                         .agg(F.collect_list(F.struct("at.number", "line", "at")).alias("wanted")), _PURPOSE)
+    names = by_text.toDF("d", "t", "wanted")
+    if by_text.count() <= BROADCAST_TEXTS:
+        keys = F.broadcast(names.select("d", "t"))
+        documents = documents.join(keys, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("t")),
+                                   "left_semi")
+    split = (documents.join(names, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("t")))
+             .select(F.split("text", "\n").alias("all"), "wanted"))
     split = split.select(F.explode(F.transform("wanted", lambda w: F.struct(
         w["line"].alias("line"), w["at"].alias("at"), _words(F.get(F.col("all"), w["number"])).alias("words"))))
-        .alias("w")).select("w.*")
+        .alias("w")).select("w.*").dropDuplicates(["line"])
     split = save_table(split.withColumn("n", F.size("words")), _PURPOSE)
-    variants = split.select("line", "at", "n", F.explode(_variants(F.col("words"), F.col("n"))).alias("v")).select(
-        "line", "at", "n", "v.place", "v.key")
-    here = F.struct("at", "line")
-    changed = (variants.where("place > 0").groupBy("key", "n", "place")
-               .agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first < last"))
-    changed = save_table(changed.select("key", "n", "place", "first"), _PURPOSE)
+    variants = split.select("at", "n", F.explode(_variants(F.col("words"), F.col("n"))).alias("v")).select(
+        "at", "n", "v.place", "v.key")
+    changed = save_table(variants.where("place > 0").groupBy("key", "n", "place")
+                         .agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
+                         .drop("lines"), _PURPOSE)
     # A shorter line and the longer ones around it meet under the shorter one's whole key.
-    size = F.when(F.col("place") > 0, F.col("n") - 1).otherwise(F.col("n"))
-    grown = variants.withColumn("size", size).withColumn("longer", F.col("place") > 0)
+    grown = variants.select("at", "key", (F.col("place") > 0).alias("longer"),
+                            F.when(F.col("place") > 0, F.col("n") - 1).otherwise(F.col("n")).alias("size"))
     both = save_table(grown.groupBy("key", "size").agg(
-        F.min(F.when(~F.col("longer"), here)).alias("short"), F.min(F.when(F.col("longer"), here)).alias("long"))
+        F.min(F.when(~F.col("longer"), F.col("at"))).alias("short"),
+        F.min(F.when(F.col("longer"), F.col("at"))).alias("long"))
         .where("short is not null and long is not null"), _PURPOSE)
-    found = (variants.join(changed, ["key", "n", "place"]).select("line", "at", F.col("first").alias("other"))
+    found = (variants.join(changed, ["key", "n", "place"]).select("at", F.col("first").alias("other"))
              .unionByName(grown.join(both, ["key", "size"])
-                          .select("line", "at", F.when(F.col("longer"), F.col("short")).otherwise(F.col("long"))
-                                  .alias("other")))
-             .where(F.col("other.at") < F.col("at")).select("line", "at", F.col("other.line").alias("other")).distinct())
+                          .select("at", F.when(F.col("longer"), F.col("short")).otherwise(F.col("long")).alias("other")))
+             .where(F.col("other") < F.col("at")).distinct())
     found = save_table(found, _PURPOSE)
-    words = split.select("line", "words")
-    return (found.join(words, "line").join(words.toDF("other", "theirs"), "other")
+    return (found.join(split.select("at", "line", "words"), "at")
+            .join(split.select(F.col("at").alias("other"), F.col("words").alias("theirs")), "other")
             .where(_one_edit(F.col("words"), F.col("theirs"))).select("line").distinct())
 
 
@@ -116,42 +124,34 @@ def remove_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
 
     A line of at least ``min_words`` words goes if the corpus holds an earlier one that
     equals it in its words or differs by one word; shorter lines stay. Lines are ordered by
-    the smallest ``doc_id`` of their text (NULL last), then by place. A document that is a
-    copy of an earlier one thus keeps only short lines. Repeated rows with the smallest id
-    count as one document. NULL texts stay NULL with 0 lines. Existing columns called
+    ``doc_id`` (NULL last), then by place, so a document that is a copy of an earlier one
+    keeps only short lines. Repeated rows count as one document. NULL texts stay NULL with 0 lines. Existing columns called
     ``n_lines`` or ``n_removed`` are replaced, all others kept; an empty table stays empty.
     """
-    owners = save_table(documents.where("text is not null").groupBy(text_key().alias("text_key"))
-                        .agg(F.min("doc_id").alias("owner")), _PURPOSE)
-    texts = distinct_texts(documents)
-    split = (texts.join(owners, "text_key")
-             .select("text_key", "owner", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
+    given = documents.where("text is not null").select("doc_id", "text")
+    split = (given.select("doc_id", F.xxhash64("text").alias("text"), F.posexplode(F.split("text", "\n"))
+                          .alias("number", "raw"))
              .withColumn("words", _words(F.col("raw"))).withColumn("n", F.size("words")).where(F.col("n") >= min_words))
-    at = F.struct(F.col("owner").isNull().alias("unnamed"), "owner", "text_key", "number").alias("at")
-    lines = save_table(split.select(F.struct(F.xxhash64("words"), F.xxhash64("n", F.reverse("words"))).alias("line"),
-                                    at, _halves(F.col("words"), F.col("n")).alias("halves")), _PURPOSE)
-    kinds = save_table(lines.groupBy("line").agg(F.min("at").alias("at"), F.min("halves").alias("halves")), _PURPOSE)
-    near = save_table(_earlier_lines(texts, kinds).withColumn("near", F.lit(True)), _PURPOSE)
-    first = save_table(kinds.select("line", F.col("at").alias("first")).join(near, "line", "left"), _PURPOSE)
-    gone = (lines.select("line", "at").join(first, "line")
-            .withColumn("gone", F.coalesce("near", F.lit(False)) | (F.col("first") < F.col("at")))
-            .groupBy(F.col("at.text_key").alias("text_key"), F.col("at.owner").alias("owner"))
-            .agg(F.array_sort(F.collect_list(F.when(F.col("gone"), F.col("at.number")))).alias("gone"),
-                 F.array_sort(F.collect_list("at.number")).alias("long")))
-    gone = save_table(gone, _PURPOSE).select("text_key", F.struct("owner", "gone", "long").alias("_lines"))
-
-    keyed = documents.drop("n_lines", "n_removed").withColumn("_key", text_key())
-    keyed = keyed.join(gone.withColumnRenamed("text_key", "_key"), "_key", "left")
-    drop = F.when(F.col("doc_id").eqNullSafe(F.col("_lines.owner")), F.col("_lines.gone")).otherwise(F.col("_lines.long"))
-    all_lines = F.split("text", "\n")
+    at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text", "number").alias("at")
+    line = F.struct(F.xxhash64("words").alias("a"), F.xxhash64("n", F.reverse("words")).alias("b")).alias("line")
+    lines = save_table(split.select(line, at, _halves(F.col("words"), F.col("n")).alias("halves")), _PURPOSE)
+    near = save_table(_earlier_lines(given, lines).withColumn("near", F.lit(True)), _PURPOSE)
+    first = save_table(lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+                       .join(near, "line", "left").where("n > 1 or near").select("line", "first", "near"), _PURPOSE)
+    gone = (lines.select("line", "at").join(first, "line").where(F.coalesce("near", F.lit(False)) | (F.col("first") < F.col("at")))
+            .groupBy("at.doc_id", "at.text").agg(F.array_sort(F.collect_set("at.number")).alias("gone")))
+    gone = save_table(gone, _PURPOSE).select(F.struct("doc_id", "text").alias("_place"), F.col("gone").alias("_gone"))
+
+    keyed = documents.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text")).alias("_own"))
+    keyed = keyed.join(gone, F.col("_own").eqNullSafe(F.col("_place")) & F.col("text").isNotNull(), "left")
+    drop, all_lines = F.col("_gone"), F.split("text", "\n")
     # The lines between two removed ones stay together; pieces are joined again in order.
     edges = F.concat(F.array(F.lit(-1)), drop, F.array(F.size(all_lines)))
     kept = F.flatten(F.transform(F.sequence(F.lit(1), F.size(edges) - 1), lambda i: F.slice(
         all_lines, F.get(edges, i - 1) + 2, F.get(edges, i) - F.get(edges, i - 1) - 1)))
-    removed = F.coalesce(F.size(drop), F.lit(0)).cast("long")
-    columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     return keyed.withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(all_lines)).cast("long"),
-        "n_removed": F.when(F.col("_lines").isNull(), 0).otherwise(removed).cast("long"),
-        "text": F.when(F.col("_lines").isNull() | (F.size(drop) == 0), F.col("text"))
-        .otherwise(F.array_join(kept, "\n"))}).select(*columns, "n_lines", "n_removed")
+        "n_removed": F.when(drop.isNull(), 0).otherwise(F.size(drop)).cast("long"),
+        "text": F.when(drop.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))}).select(
+            *columns, "n_lines", "n_removed")
