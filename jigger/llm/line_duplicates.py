@@ -26,7 +26,7 @@ from jigger.session import save_table
 
 #: Shorter lines are too common in ordinary text to count as copies.
 MIN_WORDS = 5
-#: Up to so many documents with near copies are looked up by a broadcast of their keys; more are joined.
+#: Findings on up to so many documents (with ten lines each on average) are broadcast; more are joined.
 BROADCAST_TEXTS = 500_000
 _PURPOSE = "lines"
 
@@ -134,7 +134,7 @@ def remove_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
                           .alias("number", "raw"))
              .withColumn("words", _words(F.col("raw"))).withColumn("n", F.size("words")).where(F.col("n") >= min_words))
     at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text", "number").alias("at")
-    line = F.struct(F.xxhash64("words").alias("a"), F.xxhash64("n", F.reverse("words")).alias("b")).alias("line")
+    line = F.struct(F.xxhash64("words").alias("a"), F.xxhash64("n", "words").alias("b")).alias("line")
     lines = save_table(split.select(line, at, _halves(F.col("words"), F.col("n")).alias("halves")), _PURPOSE)
     near = save_table(_earlier_lines(given, lines).withColumn("near", F.lit(True)), _PURPOSE)
     first = save_table(lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -144,8 +144,12 @@ def remove_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     gone = save_table(gone, _PURPOSE).select(F.struct("doc_id", "text").alias("_place"), F.col("gone").alias("_gone"))
 
     keyed = documents.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text")).alias("_own"))
+    size = gone.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.size("_gone")).alias("lines")).first()
+    if size.texts <= BROADCAST_TEXTS and (size.lines or 0) <= 10 * BROADCAST_TEXTS:
+        gone = F.broadcast(gone)
     keyed = keyed.join(gone, F.col("_own").eqNullSafe(F.col("_place")) & F.col("text").isNotNull(), "left")
-    drop, all_lines = F.col("_gone"), F.split("text", "\n")
+    keyed = keyed.withColumn("_all", F.split("text", "\n"))
+    drop, all_lines = F.col("_gone"), F.col("_all")
     # The lines between two removed ones stay together; pieces are joined again in order.
     edges = F.concat(F.array(F.lit(-1)), drop, F.array(F.size(all_lines)))
     kept = F.flatten(F.transform(F.sequence(F.lit(1), F.size(edges) - 1), lambda i: F.slice(
