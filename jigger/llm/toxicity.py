@@ -29,7 +29,7 @@ WIDTH = 24
 SPREAD, DECAY = 6, 0.6
 LETTERS = 48
 START, END = 46, 47
-LANDMARKS = 192
+LANDMARKS = 128
 #: Bounds of the training sample: toxic and clean documents, and different words of one document.
 TOXIC_SAMPLE, CLEAN_SAMPLE, WORDS_SAMPLE = 1500, 2500, 1500
 #: Subsequences are told apart by their numbers' hash; a table has a weight for each.
