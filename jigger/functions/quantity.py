@@ -61,8 +61,8 @@ def _to_number(token: Column) -> Column:
 
     vulgar = F.create_map(*[x for k, v in VULGAR_FRACTIONS.items() for x in (F.lit(k), F.lit(v))])
     words = F.create_map(*[x for k, v in NUMBER_WORDS.items() for x in (F.lit(k), F.lit(v))])
-    return (F.when(mixed, grp(r"^(\d+)\s", 1) + grp(r"\s(\d+)/", 1) / grp(r"/(\d+)$", 1))
-            .when(frac, grp(r"^(\d+)/", 1) / grp(r"/(\d+)$", 1))
+    return (F.when(mixed, grp(r"^(\d+)\s", 1) + grp(r"\s(\d+)/", 1) / F.nullif(grp(r"/(\d+)$", 1), F.lit(0.0)))
+            .when(frac, grp(r"^(\d+)/", 1) / F.nullif(grp(r"/(\d+)$", 1), F.lit(0.0)))
             .when(rng, (grp(r"^(\d+(?:\.\d+)?)", 1) + grp(r"-\s*(\d+(?:\.\d+)?)$", 1)) / 2)
             .otherwise(F.coalesce(token.try_cast("double"), vulgar[token], words[token])))
 

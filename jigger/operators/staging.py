@@ -112,9 +112,10 @@ def select_recipes(lines: DataFrame, limit: int, sources: tuple[str, ...]) -> Da
         raise ValueError("limit must be zero or positive")
     if limit == 0:
         return lines
-    picked = first_names(lines, limit, sources).select("source", "name")
-    # The pick has at most limit * sources rows: a proven bound for a broadcast.
-    return lines.join(F.broadcast(picked), ["source", "name"], "left_semi")
+    picked = first_names(lines, limit, sources).select(F.col("source").alias("_source"), F.col("name").alias("_name"))
+    # A selected NULL name keeps its lines, so that the import's checks see them.
+    return lines.join(picked, (F.col("source") == F.col("_source")) & F.col("name").eqNullSafe(F.col("_name")),
+                      "left_semi")
 
 
 def _rank_all_names(names: DataFrame) -> DataFrame:

@@ -99,11 +99,6 @@ def cocktail_full_view(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .alias("ingredients")))
 
 
-# A caller's list of wanted names is broadcast only up to this many entries;
-# a longer list is joined like any other table.
-MAX_BROADCAST_WANTED = 10_000
-
-
 def _wanted_keys(spark: SparkSession, wanted: list[str]) -> DataFrame:
     return (spark.createDataFrame([(w,) for w in wanted], "wanted string")
             .select(text.fold_key("wanted").alias("key")).filter(F.col("key").isNotNull()).distinct())
@@ -112,8 +107,6 @@ def _wanted_keys(spark: SparkSession, wanted: list[str]) -> DataFrame:
 def _matching_links(spark: SparkSession, tables_dir: str, wanted: list[str]) -> DataFrame:
     """(cocktail_id, wanted key) for links to existing ingredients matching a wanted name."""
     keys = _wanted_keys(spark, wanted)
-    if len(wanted) <= MAX_BROADCAST_WANTED:
-        keys = F.broadcast(keys)
     ingredients = (_t(spark, tables_dir, "ingredient")
                    .select(F.col("id").alias("ingredient_id"), text.fold_key("name").alias("key"))
                    .join(keys, "key"))

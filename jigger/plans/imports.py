@@ -28,7 +28,7 @@ from jigger.sources.tables import read_boston, read_cocktail_db
 from jigger.session import new_work_dir
 
 # The instant stamped on links an import inserts, when the caller names none.
-DEFAULT_RUN_AT = dt.datetime(2025, 1, 1, 0, 0, 0)
+DEFAULT_RUN_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 SUMMARY_COLUMNS = ("source", "recipes_upserted", "recipes_skipped", "relations_upserted", "name_conflicts")
 

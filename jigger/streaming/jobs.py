@@ -30,11 +30,13 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A table as a file stream: a folder of part files is read part by part, a
     single file as the one file of its folder with that name."""
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

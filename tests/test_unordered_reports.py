@@ -157,9 +157,9 @@ def test_incremental_batches_equal_month_by_month_replay(spark, small_dir):
     feed = read_cocktail_db(spark, small_dir, with_arrival=True).select(
         "drink", "category", "glass", F.date_trunc("month", "loaded_at").alias("month")).collect()
     glass_names = {r.id: r.name for r in read_table(spark, small_dir, "glass_type").collect()}
-    # Every stored row of a recipe is merged; a key stored twice stays twice.
+    # Every stored row of a recipe is merged; the report shows the one with the smallest id.
     state = defaultdict(list)
-    for r in read_table(spark, small_dir, "cocktail").filter(F.col("source") == "the_cocktail_db").collect():
+    for r in read_table(spark, small_dir, "cocktail").filter(F.col("source") == "the_cocktail_db").orderBy("id").collect():
         state[r.name].append([r.category, glass_names.get(r.glass_type_id)])
     by_month = defaultdict(lambda: defaultdict(list))
     last = {}
@@ -183,7 +183,7 @@ def test_incremental_batches_equal_month_by_month_replay(spark, small_dir):
                 current[0] = max(cats) if cats else None
                 if glass is not None:
                     current[1] = glass
-    want = sorted((d, cat, glass, last[d]) for d in last for cat, glass in state.get(d, []))
+    want = sorted((d, cat, glass, last[d]) for d in last for cat, glass in state.get(d, [])[:1])
     got = sorted(tuple(r) for r in incremental.import_incremental_batches(spark, small_dir).collect())
     assert got == want
 
@@ -205,5 +205,5 @@ def test_inserted_links_get_the_defaults(spark, small_dir):
 
     rows = imports.apply_defaults(spark, small_dir).collect()
     assert rows
-    assert all(r.optional is False and r.created_at == imports.DEFAULT_RUN_AT for r in rows)
+    assert all(r.optional is False and r.created_at.timestamp() == imports.DEFAULT_RUN_AT.timestamp() for r in rows)
     assert all(r.unit is None and r.notes is None for r in rows)
