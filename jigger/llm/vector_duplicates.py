@@ -11,6 +11,11 @@ Vectors within half the linking angle of one centre are all linked with each oth
 vector joins the cell of the first such centre among its filters' smallest members, so
 links inside a group of copies are counted, never listed; only vectors of different cells
 whose centres are close enough are compared pair by pair.
+
+Most vectors that share a filter are far apart all the same. So each passes its filters with
+a sketch, the signs of its products with ``SIGNS`` random directions: two vectors differ in
+as large a share of the signs as their angle is of a half turn. Only pairs whose sketches
+allow for a link fetch the vectors themselves.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from jigger.session import save_table
 PARTS = 3
 #: Filters that a vector passes on average, and the vectors that pass one filter.
 PASSED, SHARED = 16, 12
+SIGNS = 128
 
 
 def dot(a: str, b: str) -> Column:
@@ -43,6 +49,14 @@ def unit_vectors(vectors: DataFrame, column: str = "embedding") -> Column:
     return F.when(sound & (length > 0), F.transform(values, lambda x: x / length))
 
 
+def close_sketches(a: str, b: str, angle: float) -> Column:
+    """Whether two sketches differ no more than those of vectors within ``angle``; one such pair in 100,000 does."""
+    share = min(1.0, angle / np.pi)
+    most = SIGNS * share + 4.3 * np.sqrt(SIGNS * share * (1 - share))
+    return (F.bit_count(F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low")))
+            + F.bit_count(F.col(f"{a}.high").bitwiseXOR(F.col(f"{b}.high")))) <= int(np.ceil(most))
+
+
 class ProductCode:
     """A few directions per block, and the bound that a random vector exceeds for ``PASSED`` filters.
 
@@ -68,6 +82,11 @@ class ProductCode:
             if sums.shape[1] > 20_000:  # the bound is a quantile, so a fixed share of combinations will do
                 sums = sums[:, rng.choice(sums.shape[1], 20_000, replace=False)]
         self.bound = float(np.quantile(sums, 1 - min(0.5, PASSED / size ** len(self.blocks))))
+        self.signs = rng.standard_normal((width, SIGNS))
+
+    def sketch(self, x: np.ndarray) -> np.ndarray:
+        """The signs of each row's products with random directions, as two 64-bit integers."""
+        return np.packbits(x @ self.signs > 0, axis=1).view(np.int64)
 
     def products(self, x: np.ndarray) -> list[np.ndarray]:
         x = x @ self.turn
@@ -111,25 +130,33 @@ def group_near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                 for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                     x = np.array(part.column(1).to_pylist(), np.float64)
                     at, names = code.value.decode(x)
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(at)), pa.array(names)],
-                                                     ["row", "filter"])
+                    low, high = code.value.sketch(x)[at].T
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(at)), pa.array(low), pa.array(high), pa.array(names)],
+                        ["row", "low", "high", "filter"])
 
         own = sound.where(F.size("unit") == width).select("row", "unit")
-        passes = save_table(own.mapInArrow(passed, "row long, filter long"), "vectors")
-        firsts = save_table(passes.groupBy("filter").agg(F.min("row").alias("center")), "vectors")
-        offers = save_table(passes.join(firsts, "filter").select("row", "center").distinct(), "vectors")
-        near = (offers.join(own, "row").join(own.toDF("center", "middle"), "center")
+        passes = save_table(own.mapInArrow(passed, "row long, low long, high long, filter long")
+                            .select("filter", F.struct("row", "low", "high").alias("one")), "vectors")
+        firsts = passes.groupBy("filter").agg(F.min("one").alias("center"))
+        offers = save_table(passes.join(firsts, "filter").where(close_sketches("one", "center", angle / 2))
+                            .select("one.row", "center").distinct(), "vectors")
+        near = (offers.join(own, "row").join(own.toDF("c", "middle"), F.col("center.row") == F.col("c"))
                 .where(dot("unit", "middle") >= float(np.cos(angle / 2)) + 1e-9)
-                .groupBy("row").agg(F.min("center").alias("cell")))
-        cell = save_table(own.join(near, "row", "left").select("row", "unit", F.coalesce("cell", "row").alias("cell")),
-                          "vectors")
+                .groupBy("row").agg(F.min("center").alias("center")))
+        placed = save_table(passes.select("one.row", "one").distinct().join(near, "row", "left")
+                            .select("row", F.coalesce("center", "one").alias("center")), "vectors")
+        cell = save_table(own.join(placed, "row").select("row", "unit", F.col("center.row").alias("cell")), "vectors")
         # Cells that share a filter, unless their centres are too far apart for any link.
-        seen = save_table(passes.join(cell.select("row", "cell"), "row").select("filter", "cell").distinct(), "vectors")
+        seen = save_table(passes.select("filter", "one.row").join(placed, "row").select("filter", "center").distinct(),
+                          "vectors")
+        reach = min(np.pi, 2 * angle)
+        pairs = save_table(seen.toDF("filter", "one").join(seen.toDF("filter", "other"), "filter")
+                           .where("one.row < other.row").where(close_sketches("one", "other", reach))
+                           .select(F.col("one.row").alias("a"), F.col("other.row").alias("b")).distinct(), "vectors")
         middle = own.toDF("a", "ua")
-        pairs = (seen.join(seen.toDF("filter", "b"), "filter").where("cell < b")
-                 .select(F.col("cell").alias("a"), "b").distinct()
-                 .join(middle, "a").join(middle.toDF("b", "ub"), "b")
-                 .where(dot("ua", "ub") >= float(np.cos(min(np.pi, 2 * angle))) - 1e-9).select("a", "b"))
+        pairs = (pairs.join(middle, "a").join(middle.toDF("b", "ub"), "b")
+                 .where(dot("ua", "ub") >= float(np.cos(reach)) - 1e-9).select("a", "b"))
         links = (save_table(pairs, "vectors")
                  .join(cell.toDF("row_a", "unit_a", "a"), "a").join(cell.toDF("row_b", "unit_b", "b"), "b")
                  .where(dot("unit_a", "unit_b") >= cosine).select("a", "b", "row_a", "row_b"))
