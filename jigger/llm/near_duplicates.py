@@ -12,18 +12,22 @@ shared band names one member its leader, the others are checked against it on th
 full sets, and linked sets become one component. Bands whose members all lie in one
 component are finished, so a group of a million near copies costs about one check per
 copy. What still spans several components after ``LEADER_ROUNDS`` rounds is compared in
-full, across components only, so no link is lost to the grouping.
+full, across components only, so no link is lost to the grouping. There, a bitmap that holds
+the parity of a set's elements per bit rules out most pairs before any text is read: every
+bit in which two bitmaps differ stands for an element that only one of the sets has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jigger.llm.texts import U64, distinct_texts, mix64, text_key, unpack
@@ -32,6 +36,8 @@ from jigger.session import save_table
 
 BANDS, ROWS = 20, 5
 LEADER_ROUNDS = 3
+#: 64-bit words of a parity bitmap.
+PARITY_WORDS = 16
 #: Elements whose permutations are held in memory at once.
 CHUNK = 400_000
 
@@ -96,6 +102,18 @@ def band_keys(ranks: np.ndarray, bands: int) -> np.ndarray:
     return keys
 
 
+def parity_bitmap(elements: np.ndarray) -> np.ndarray:
+    """A bitmap in which each element flips one bit."""
+    flips = np.bincount((elements % U64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> Column:
+    """False where the bitmaps ``parity`` and ``other_parity`` differ in more bits than linked sets of these sizes can."""
+    apart = reduce(add, (F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_WORDS)))
+    return apart * (100 + percent) <= (F.col("n_shingles") + F.col("m")) * (100 - percent)
+
+
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +126,9 @@ def _signatures(words: int):
                         keys[i] = row.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64()))], ["text_key", "n_shingles", "bands"])
+                     pa.array(keys, pa.list_(pa.int64())),
+                     pa.array([parity_bitmap(s) for s in sets], pa.list_(pa.int64()))],
+                    ["text_key", "n_shingles", "bands", "parity"])
     return run
 
 
@@ -157,8 +177,8 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     """
     documents = documents.select("doc_id", "text")
     texts = distinct_texts(documents)
-    signed = save_table(texts.mapInArrow(_signatures(words), "text_key binary, n_shingles long, bands array<long>"),
-                        "near-duplicates")
+    signed = save_table(texts.mapInArrow(
+        _signatures(words), "text_key binary, n_shingles long, bands array<long>, parity array<long>"), "near-duplicates")
     members = signed.select(F.explode("bands").alias("band"), F.col("text_key").alias("key"), "n_shingles")
     shared = save_table(members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                         .where("low < high").select("band"), "near-duplicates")
@@ -175,15 +195,16 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
             others = spans.select("band", F.col("first.key").alias("other"), F.col("first.component").alias("oc"),
                                   F.col("first.n_shingles").alias("m"), F.col("first.rank").alias("rank"))
         else:
-            others = members.join(spans.select("band"), "band").select(
-                "band", F.col("key").alias("other"), F.col("component").alias("oc"),
-                F.col("n_shingles").alias("m"), F.lit(0).alias("rank"))
+            members = save_table(members.join(spans.select("band"), "band").join(
+                signed.select(F.col("text_key").alias("key"), "parity"), "key"), "near-duplicates")
+            others = members.select("band", F.col("key").alias("other"), F.col("component").alias("oc"),
+                                    F.col("n_shingles").alias("m"), F.col("parity").alias("other_parity"))
         pairs = (members.join(others, "band").where("component != oc")
                  .where(F.least("n_shingles", "m") * 100 >= F.greatest("n_shingles", "m") * percent))
         if turn < LEADER_ROUNDS:
             pairs = pairs.groupBy("key").agg(F.min(F.struct("rank", "other"))["other"].alias("other"))
         else:
-            pairs = pairs.where("key < other").select("key", "other").distinct()
+            pairs = pairs.where("key < other").where(_may_link(percent)).select("key", "other").distinct()
         if tried is not None:
             pairs = (pairs.join(tried, ["key", "other"], "left_anti")
                      .join(tried.select(F.col("other").alias("key"), F.col("key").alias("other")),

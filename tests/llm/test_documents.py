@@ -50,6 +50,29 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == want
 
 
+def test_groups_around_the_threshold_match_brute_force(spark):
+    """Made-up variants of one text, most of them linked with only some of the others."""
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(150)]
+    texts = [" ".join(f"v{rng.random()}" if rng.random() < rate else w for w in base)
+             for rate in (0.02, 0.05, 0.08) for _ in range(60)]
+    sets = [near_duplicates.shingle_set(t.encode(), 3) for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = len(np.intersect1d(a, b))
+            linked = 100 * shared >= 85 * (len(a) + len(b) - shared)
+            differ = np.bitwise_count((near_duplicates.parity_bitmap(a) ^ near_duplicates.parity_bitmap(b)).view(np.uint64)).sum()
+            assert differ <= len(a) + len(b) - 2 * shared
+            if linked and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    got = near_duplicates.group_near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=3, percent=85)
+    assert dict(got.select("doc_id", "component_id").collect()) == dict(enumerate(label))
+    assert 1 < len(set(label)) < len(texts)
+
+
 def test_superminhash_estimates_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 2**63, 1500).astype(np.uint64)
