@@ -146,25 +146,26 @@ def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
     words = F.array_distinct(F.split(F.translate(F.lower("text"), _MARKS, ""), r"\s+"))
     picked = [r for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))
               for r in (rows.where(F.col("toxic") == label).orderBy(order).limit(most)
-                        .select("toxic", F.slice(words, 1, WORDS_SAMPLE).alias("words")).collect())]
+                        .select("toxic", F.array_join(F.slice(words, 1, WORDS_SAMPLE), " ").alias("words")).collect())]
     label = np.array([r.toxic for r in picked], float)
     if len(set(label)) < 2:
         base = 9.0 if len(label) and label[0] else -9.0
         return ToxicityModel(np.zeros(TABLE, np.float32), -1.0, np.array([0.0, 0.0, 0.0, base]))
     known: dict[str, int] = {}
-    bags = [np.unique([known.setdefault(p, len(known)) for w in r.words if w for p in pieces(w)]).astype(np.int64)
+    bags = [np.unique([known.setdefault(p, len(known)) for w in r.words.split(" ") if w for p in pieces(w)]).astype(np.int64)
             for r in picked]
     words, rng = list(known), np.random.default_rng(seed)
+    del picked, known
     # First suspicion: four letters in a row that toxic documents hold more often than chance allows.
-    codes = letter_codes(words)
+    codes = letter_codes(words).astype(np.int32)
     runs = ((codes[:, :-3] * LETTERS + codes[:, 1:-2]) * LETTERS + codes[:, 2:-1]) * LETTERS + codes[:, 3:]
     runs[codes[:, 3:] < 0] = 0
     seen = np.zeros((2, LETTERS**4), np.float32)
     for bag, toxic in zip(bags, label):
         seen[int(toxic), np.unique(runs[bag])] += 1
-    size = np.array([(1 - label).sum(), label.sum()])
-    pooled = (seen.sum(axis=0) + 1) / (size.sum() + 2)
-    surprise = (seen[1] / size[1] - seen[0] / size[0]) / np.sqrt(pooled * (1 - pooled) * (1 / size).sum())
+    n_clean, n_toxic = float((1 - label).sum()), float(label.sum())
+    pooled = (seen.sum(axis=0) + 1) / (n_clean + n_toxic + 2)
+    surprise = (seen[1] / n_toxic - seen[0] / n_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
     surprise[0] = 0
     margin = np.sort(surprise[runs], axis=1)[:, -2]  # two such runs, as one may open innocent words too
     del seen, pooled, surprise, runs, codes
@@ -197,7 +198,8 @@ def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
         y = np.r_[np.ones(len(toxic)), -np.ones(len(chosen))]
         share = np.r_[0.5 * held / held.sum(), np.full(len(chosen), 0.5 / len(chosen))] * len(y)
         w = _machine(project([words[i] for i in own], base) @ nystrom, y, share)
-        table, offset = (base @ (nystrom @ w[:-1])).astype(np.float32), float(w[-1])
+        table, offset = base @ (nystrom @ w[:-1]).astype(np.float32), float(w[-1])
+        del base
         margin = project(words, table) + offset
     model = ToxicityModel(table, offset, np.zeros(4))
     evidence = np.array([[max(margin[b].max(initial=-2.0), -2.0), np.log1p((margin[b] > 0).sum()),
