@@ -24,15 +24,27 @@ from pyspark.sql import functions as F
 
 from jigger.session import save_table
 
-#: Shorter lines are too common in ordinary text to count as copies.
+#: In shorter lines one word is too much of the meaning for near copies to count as copies.
 MIN_WORDS = 5
+#: A character of a script written without spaces; each is read as a word of its own.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 #: Findings on up to so many documents (with ten lines each on average) are broadcast; more are joined.
 BROADCAST_TEXTS = 500_000
 _PURPOSE = "lines"
 
 
+def _is_ascii(line: Column) -> Column:
+    return F.octet_length(line) == F.length(line)
+
+
 def _words(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(" \t\x0b\f\r")), r"[\x20\x09-\x0D]+")
+    spaced = F.when(_is_ascii(line), line).otherwise(F.regexp_replace(line, _UNSPACED, " $0 "))
+    return F.split(F.btrim(spaced, F.lit(" \t\x0b\f\r")), r"[\x20\x09-\x0D]+")
+
+
+def _length(line: Column, n: Column) -> Column:
+    """Length of a line of ``n`` words, where a word of an unspaced script takes two characters."""
+    return n - F.when(_is_ascii(line), 0).otherwise(F.regexp_count(line, F.lit(_UNSPACED))) / 2
 
 
 def _halves(words: Column, n: Column) -> Column:
@@ -78,6 +90,7 @@ def _one_edit(a: Column, b: Column) -> Column:
 
 def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """(line, at): the different lines that have an earlier near copy."""
+    lines = lines.where("halves is not null")
     halves = lines.select(F.col("line.a").alias("a"), F.explode("halves").alias("half"))
     shared = save_table(halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high"))
                         .where("low < high").select("half"), _PURPOSE)
@@ -122,20 +135,23 @@ def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def remove_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` with ``text`` rid of repeated lines, and ``n_lines`` and ``n_removed`` added.
 
-    A line of at least ``min_words`` words goes if the corpus holds an earlier one that
-    equals it in its words or differs by one word; shorter lines stay. Lines are ordered by
-    ``doc_id`` (NULL last), then by place, so a document that is a copy of an earlier one
-    keeps only short lines. Repeated rows count as one document. NULL texts stay NULL with 0 lines. Existing columns called
+    A line goes if the corpus holds an earlier one with the same words or, where both have
+    at least ``min_words`` words, with one word changed, added or missing. In scripts written
+    without spaces, such as Chinese or Thai, each character is read as a word, and two count
+    as one towards ``min_words``. Blank lines stay. Lines are ordered by ``doc_id`` (NULL
+    last), then by place, so a document that is a copy of an earlier one keeps only blank
+    lines. Repeated rows count as one document. NULL texts stay NULL with 0 lines. Existing columns called
     ``n_lines`` or ``n_removed`` are replaced, all others kept; an empty table stays empty.
     """
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     given = documents.where("text is not null").select("doc_id", "text")
     split = (given.select("doc_id", F.xxhash64("text").alias("text"), F.posexplode(F.split("text", "\n"))
                           .alias("number", "raw"))
-             .withColumn("words", _words(F.col("raw"))).withColumn("n", F.size("words")).where(F.col("n") >= min_words))
+             .withColumn("words", _words(F.col("raw"))).withColumn("n", F.size("words")).where(F.get("words", F.lit(0)) != ""))
     at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text", "number").alias("at")
     line = F.struct(F.xxhash64("words").alias("a"), F.xxhash64("n", "words").alias("b")).alias("line")
-    lines = save_table(split.select(line, at, _halves(F.col("words"), F.col("n")).alias("halves")), _PURPOSE)
+    halves = F.when(_length(F.col("raw"), F.col("n")) >= min_words, _halves(F.col("words"), F.col("n")))
+    lines = save_table(split.select(line, at, halves.alias("halves")), _PURPOSE)
     near = save_table(_earlier_lines(given, lines).withColumn("near", F.lit(True)), _PURPOSE)
     first = save_table(lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
                        .join(near, "line", "left").where("n > 1 or near").select("line", "first", "near"), _PURPOSE)

@@ -100,10 +100,19 @@ def test_lines_that_repeat_up_to_one_word_go(spark):
     data = [(2, "\n".join(lines)), (1, "a b c d e f"), (3, None), (4, ""), (5, "a b X Y e f"), (1, "a b c d e f")]
     got = line_duplicates.remove_duplicate_lines(spark.createDataFrame(data, "doc_id long, text string")).collect()
     assert Counter(map(tuple, got)) == Counter(
-        [(1, "a b c d e f", 1, 0)] * 2 + [(2, "short line\nshort line\nf e d c b a", 6, 3), (3, None, 0, 0),
+        [(1, "a b c d e f", 1, 0)] * 2 + [(2, "short line\nf e d c b a", 6, 4), (3, None, 0, 0),
                                           (4, "", 1, 0), (5, "a b X Y e f", 1, 0)])
 
 
+def test_copies_of_short_and_unspaced_lines_go(spark):
+    """The lines are made up for this test."""
+    data = [(1, "Share\n\n \n今天我们在河边喝了一杯冷茶\n二月五日"),
+            (2, "Share\n\n \n今天我们在河边喝了一杯热茶\n三月五日\nShare this\n二月五日")]
+    got = line_duplicates.remove_duplicate_lines(spark.createDataFrame(data, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == {
+        1: (data[0][1], 0), 2: ("\n \n三月五日\nShare this", 3)}
+
+
 def test_mixture_meets_targets_and_is_stable(docs, rows):
     got = mixing.copy_counts(docs).collect()
     assert len(got) == len(rows) and all(r.taken <= 3 * r.size for r in got)
