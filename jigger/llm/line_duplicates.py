@@ -1,20 +1,19 @@
 """Remove lines that repeat an earlier line of the corpus, up to one edited word.
 
-Two lines are near copies when one word changed, came in or fell out. Such lines agree
-once that word is deleted, so every line emits one hashed key per word, with that word
-left out, and near copies meet under equal keys:
+Exact copies go whatever their length. Two longer lines are near copies when one word
+changed, came in or fell out. Such lines agree before and after that word, so every line
+emits the hash of the words before and of those after
 
-- a changed word leaves equal keys at the same place of equally long lines; all lines
-  under such a key are near copies of each other;
-- a word that came in leaves the key of the whole shorter line.
+- each of its words, where a changed or added word may stand;
+- each gap between two words, where a longer line may have one more.
 
-So each line only needs the earliest line under each of its keys, a minimum that Spark
-combines on the map side; no pairs are formed, however common a line is. The pair found
-is then compared word by word.
+All lines under such a key are near copies of each other, so a line goes if it is not the
+earliest one under each of its keys. That is a minimum, which Spark combines on the map
+side; no pairs are formed, however common a line is.
 
 Exact copies are merged first. A line can only have a near copy if it shares its first or
 second half with another line, which four keys per line tell, so most lines never emit
-their variants. Everything here is DataFrame operations.
+their other keys. Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -26,25 +25,24 @@ from jigger.session import save_table
 
 #: In shorter lines one word is too much of the meaning for near copies to count as copies.
 MIN_WORDS = 5
-#: A character of a script written without spaces; each is read as a word of its own.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: White space inside a line.
+_SPACE = " \t\x0b\f\r"
+#: A character of a script written without spaces (Thai, Lao, Burmese, Khmer, Chinese, Japanese); each is read as a word.
+_UNSPACED = (r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}"
+             r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]")
 #: Findings on up to so many documents (with ten lines each on average) are broadcast; more are joined.
 BROADCAST_TEXTS = 500_000
 _PURPOSE = "lines"
 
 
-def _is_ascii(line: Column) -> Column:
-    return F.octet_length(line) == F.length(line)
-
-
 def _words(line: Column) -> Column:
-    spaced = F.when(_is_ascii(line), line).otherwise(F.regexp_replace(line, _UNSPACED, " $0 "))
-    return F.split(F.btrim(spaced, F.lit(" \t\x0b\f\r")), r"[\x20\x09-\x0D]+")
+    spaced = F.when(line.rlike(_UNSPACED), F.regexp_replace(line, _UNSPACED, " $0 ")).otherwise(line)
+    return F.split(F.btrim(spaced, F.lit(_SPACE)), r"[\x20\x09-\x0D]+")
 
 
 def _length(line: Column, n: Column) -> Column:
     """Length of a line of ``n`` words, where a word of an unspaced script takes two characters."""
-    return n - F.when(_is_ascii(line), 0).otherwise(F.regexp_count(line, F.lit(_UNSPACED))) / 2
+    return n - F.when(line.rlike(_UNSPACED), F.regexp_count(line, F.lit(_UNSPACED))).otherwise(0) / 2
 
 
 def _halves(words: Column, n: Column) -> Column:
@@ -57,35 +55,23 @@ def _halves(words: Column, n: Column) -> Column:
     return F.array(*keys)
 
 
-def _variants(words: Column, n: Column) -> Column:
-    """(place, key) for each word left out, and (0, key) for the whole line.
-
-    A line's key combines the hashes of its neighbouring words, so leaving one word out
-    changes three terms and long lines take no longer per word than short ones.
-    """
-    def word(i):
-        return F.coalesce(F.get(words, i), F.lit("\n"))
-
-    pairs = F.transform(F.sequence(F.lit(-1), n - 1), lambda i: F.xxhash64(word(i), word(i + 1)))
-    whole = F.aggregate(pairs, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    made = F.struct(whole.alias("whole"), pairs.alias("pairs"))
-    return F.flatten(F.transform(F.array(made), lambda m: F.concat(
-        F.array(F.struct(F.lit(0).alias("place"), m["whole"].alias("key"))),
-        F.transform(F.sequence(F.lit(1), n), lambda p: F.struct(
-            p.alias("place"), m["whole"].bitwiseXOR(F.get(m["pairs"], p - 1)).bitwiseXOR(F.get(m["pairs"], p))
-            .bitwiseXOR(F.xxhash64(word(p - 2), word(p))).alias("key"))))))
+def _gap_keys(words: Column, n: Column) -> Column:
+    """(before, after) for each gap between two words and for each word left out."""
+    # Eight bytes per word; the top bit is set so that every hash has all its digits.
+    digits = F.transform(words, lambda w: F.hex(F.xxhash64(w).bitwiseOR(F.lit(-2**63))))
+    made = F.struct(F.unhex(F.array_join(digits, "")).alias("codes"))
 
+    def keys(m):
+        before = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(F.substring(m["codes"], F.lit(1), 8 * i)))
+        after = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(F.substring(m["codes"], 8 * i + 1, 8 * (n - i))))
+        return F.struct(before.alias("before"), after.alias("after"))
 
-def _one_edit(a: Column, b: Column) -> Column:
-    """Whether two word arrays differ by at most one changed, added or missing word."""
-    def differs_at_most(x: Column, y: Column) -> Column:
-        # x is the longer one by one word; the first difference must be the extra word
-        first = F.array_position(F.zip_with(x, y, lambda p, q: ~p.eqNullSafe(q)), True).cast("int")
-        return F.slice(x, first + 1, F.size(x)) == F.slice(y, first, F.size(x))
+    def zipped(m):
+        return F.concat(F.arrays_zip(m["before"], m["after"]),
+                        F.arrays_zip(F.slice(m["before"], F.lit(1), n).alias("before"),
+                                     F.slice(m["after"], F.lit(2), n).alias("after")))
 
-    changed = F.size(F.filter(F.zip_with(a, b, lambda p, q: p != q), lambda d: d))
-    return (F.when(F.size(a) == F.size(b), changed <= 1).when(F.size(a) == F.size(b) + 1, differs_at_most(a, b))
-            .when(F.size(b) == F.size(a) + 1, differs_at_most(b, a)).otherwise(False))
+    return F.flatten(F.transform(F.transform(F.array(made), keys), zipped))
 
 
 def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -96,9 +82,10 @@ def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
                         .where("low < high").select("half"), _PURPOSE)
     near = save_table(halves.join(shared, "half").select("a").distinct(), _PURPOSE)
     wanted = save_table(lines.withColumn("a", F.col("line.a")).join(near, "a").groupBy("line")
-                        .agg(F.min("at").alias("at")), _PURPOSE)
+                        .agg(F.min("at").alias("at")).orderBy("at")
+                        .withColumn("rank", F.monotonically_increasing_id()), _PURPOSE)
     by_text = save_table(wanted.groupBy("at.doc_id", "at.text")
-                         .agg(F.collect_list(F.struct("at.number", "line", "at")).alias("wanted")), _PURPOSE)
+                         .agg(F.collect_list(F.struct("at.number", "line", "rank")).alias("wanted")), _PURPOSE)
     names = by_text.toDF("d", "t", "wanted")
     if by_text.count() <= BROADCAST_TEXTS:
         keys = F.broadcast(names.select("d", "t"))
@@ -107,29 +94,14 @@ def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     split = (documents.join(names, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("t")))
              .select(F.split("text", "\n").alias("all"), "wanted"))
     split = split.select(F.explode(F.transform("wanted", lambda w: F.struct(
-        w["line"].alias("line"), w["at"].alias("at"), _words(F.get(F.col("all"), w["number"])).alias("words"))))
+        w["line"].alias("line"), w["rank"].alias("rank"), _words(F.get(F.col("all"), w["number"])).alias("words"))))
         .alias("w")).select("w.*").dropDuplicates(["line"])
-    split = save_table(split.withColumn("n", F.size("words")), _PURPOSE)
-    variants = split.select("at", "n", F.explode(_variants(F.col("words"), F.col("n"))).alias("v")).select(
-        "at", "n", "v.place", "v.key")
-    changed = save_table(variants.where("place > 0").groupBy("key", "n", "place")
-                         .agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-                         .drop("lines"), _PURPOSE)
-    # A shorter line and the longer ones around it meet under the shorter one's whole key.
-    grown = variants.select("at", "key", (F.col("place") > 0).alias("longer"),
-                            F.when(F.col("place") > 0, F.col("n") - 1).otherwise(F.col("n")).alias("size"))
-    both = save_table(grown.groupBy("key", "size").agg(
-        F.min(F.when(~F.col("longer"), F.col("at"))).alias("short"),
-        F.min(F.when(F.col("longer"), F.col("at"))).alias("long"))
-        .where("short is not null and long is not null"), _PURPOSE)
-    found = (variants.join(changed, ["key", "n", "place"]).select("at", F.col("first").alias("other"))
-             .unionByName(grown.join(both, ["key", "size"])
-                          .select("at", F.when(F.col("longer"), F.col("short")).otherwise(F.col("long")).alias("other")))
-             .where(F.col("other") < F.col("at")).distinct())
-    found = save_table(found, _PURPOSE)
-    return (found.join(split.select("at", "line", "words"), "at")
-            .join(split.select(F.col("at").alias("other"), F.col("words").alias("theirs")), "other")
-            .where(_one_edit(F.col("words"), F.col("theirs"))).select("line").distinct())
+    split = save_table(split, _PURPOSE)
+    keys = split.select("rank", F.explode(_gap_keys(F.col("words"), F.size("words"))).alias("key")).select("rank", "key.*")
+    first = save_table(keys.groupBy("before", "after").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+                       .where("first < last").drop("last"), _PURPOSE)
+    found = keys.join(first, ["before", "after"]).where("first < rank").select("rank").distinct()
+    return split.select("rank", "line").join(found, "rank").select("line")
 
 
 def remove_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -147,7 +119,8 @@ def remove_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     given = documents.where("text is not null").select("doc_id", "text")
     split = (given.select("doc_id", F.xxhash64("text").alias("text"), F.posexplode(F.split("text", "\n"))
                           .alias("number", "raw"))
-             .withColumn("words", _words(F.col("raw"))).withColumn("n", F.size("words")).where(F.get("words", F.lit(0)) != ""))
+             .where(F.btrim("raw", F.lit(_SPACE)) != "")  # on the words, it would have them split twice
+             .withColumn("words", _words(F.col("raw"))).withColumn("n", F.size("words")))
     at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text", "number").alias("at")
     line = F.struct(F.xxhash64("words").alias("a"), F.xxhash64("n", "words").alias("b")).alias("line")
     halves = F.when(_length(F.col("raw"), F.col("n")) >= min_words, _halves(F.col("words"), F.col("n")))

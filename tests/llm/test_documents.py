@@ -113,6 +113,25 @@ def test_copies_of_short_and_unspaced_lines_go(spark):
         1: (data[0][1], 0), 2: ("\n \n三月五日\nShare this", 3)}
 
 
+def test_lines_with_recurring_words_match_brute_force(spark):
+    """Made-up table rows of few different words; a line goes for any earlier line one edit away."""
+    rng = random.Random(5)
+    lines = ["a b c d 0 1 0 0 5", "a b c d 0 0 1 0 7", "a b c d 0 0 1 0 9"]
+    lines += [" ".join(rng.choice("01") for _ in range(rng.randint(1, 11))) for _ in range(150)]
+
+    def one_edit(a, b):
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        short, long = sorted((a, b), key=len)
+        return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+    words = [line.split() for line in lines]
+    kept = [line for i, line in enumerate(lines) if not any(
+        w == words[i] or min(len(w), len(words[i])) >= 5 and one_edit(w, words[i]) for w in words[:i])]
+    got = line_duplicates.remove_duplicate_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string"))
+    assert got.first().text.split("\n") == kept
+
+
 def test_mixture_meets_targets_and_is_stable(docs, rows):
     got = mixing.copy_counts(docs).collect()
     assert len(got) == len(rows) and all(r.taken <= 3 * r.size for r in got)
