@@ -24,16 +24,12 @@ def url_keys(url: str = "url") -> Column:
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     # The last part of a path is a page, not a folder.
-    deepest = F.least(F.size(folders) - 1, F.lit(PATH_DEPTH + 1))
+    deepest = F.size(folders) - 1
     paths = F.when(deepest >= 2, F.transform(F.sequence(F.lit(2), F.greatest(deepest, F.lit(2))), lambda i: F.concat(
         host, F.array_join(F.slice(folders, 1, i), "/"), F.lit("/"))))
     return F.when(host != "", F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))))
 
 
-#: Folders of a path that a rule can name; deeper rules are refused.
-PATH_DEPTH = 8
-
-
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """(rule, action, category, valid_from, valid_to) from (rule, action, category, changed_at).
 

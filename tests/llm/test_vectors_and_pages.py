@@ -58,6 +58,16 @@ def test_url_rules_hold_for_their_interval_only(spark):
     assert got.count() == len(seen)
 
 
+def test_url_rules_hold_for_folders_at_any_depth(spark):
+    folder = "example.com/" + "".join(f"f{i}/" for i in range(30))
+    seen = [(f"http://{folder}page", dt.datetime(2024, 1, 2)), ("http://example.com/f0/page", dt.datetime(2024, 1, 2))]
+    got = url_filters.filter_urls(
+        spark.createDataFrame(seen, "url string, fetched_at timestamp"),
+        spark.createDataFrame([(folder, "block", "spam", dt.datetime(2024, 1, 1))],
+                              "rule string, action string, category string, changed_at timestamp"))
+    assert {r.url: r.rule for r in got.collect() if r.blocked} == {seen[0][0]: folder}
+
+
 def test_derived_records_refer_to_their_response(spark):
     page = b"<html lang=en><title>A &amp; B</title><script>no()</script><p>One<br>two <a href='/x'>three</a></html>"
     rows = [("<urn:1>", "http://h.example/p", "2024-01-01T00:00:00Z", "HTTP/1.1 200 OK\r\nX-A: b", page, None),
