@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jigger.llm import (line_duplicates, mixing, near_duplicates, packing, repeated_passages, toxicity,
-                        vector_duplicates, vector_search)
+from jigger.llm import (line_duplicates, mixing, near_duplicates, packing, repeated_passages, source_divergence,
+                        token_fertility, toxicity, vector_codes, vector_duplicates, vector_search)
 from jigger.llm.texts import text_key
 from jigger.session import save_table
 
@@ -85,3 +86,24 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all ``embeddings``, by integer inner product."""
     vectors = read(spark, tables_dir, "embeddings").select("vec_id", vector_search.integer_vector().alias("vector"))
     return vector_search.top_matches(vectors, F.col("vec_id") % 100 == 0)
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, line and symbol counts of every document, and whether tokenizers find it ordinary for its language."""
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return token_fertility.judge_documents(documents, os.environ["TOKENIZER_DIR"])
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector of ``embeddings`` as 16 code bytes, with its error, that of its label and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(read(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    by_label = save_table(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "codes").withColumnRenamed(
+        "label", "same")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_vocabulary_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the vocabulary of each source of ``documents`` lies from the other sources of its language, and why."""
+    return source_divergence.audit(read(spark, tables_dir, "documents"))
