@@ -14,7 +14,6 @@ integers, so the result doesn't depend on the order of rows.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,8 +33,10 @@ FIRST, GROWTH = 8, 4
 UNIT = 1_000_000_000
 #: Bitmaps have 16 bits per name, at least 2^16 and at most 2^27 of them (16 MB).
 _LEAST_BITS, _MOST_BITS = 16, 27
-#: Different terms that a task counts before it hands them on, and terms whose shares are compared at once.
-_HELD, _BLOCK = 400_000, 20_000
+#: Counts that a task holds before it adds them up or hands them on, and bytes of text that it counts at once.
+_HELD, _CHUNK = 2_000_000, 4_000_000
+#: Terms whose shares are compared in one task.
+_BLOCK = 20_000
 #: ASCII letters in lower case and all bytes of other characters; everything else separates terms.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -47,14 +48,12 @@ class Sieve:
     bits: np.ndarray
     size: int | None
 
-    def keep(self, lang: str, terms: list[bytes]) -> list[bytes]:
-        """The terms whose prefix may be among the names."""
-        start = zlib.crc32(lang.encode())
-        if self.size:
-            terms = [t for t in terms if len(t) >= self.size]
-        found = np.array([zlib.crc32(t[:self.size], start) for t in terms], np.int64) & (len(self.bits) * 64 - 1)
-        hit = self.bits[found >> 6] >> (found & 63).astype(np.uint64) & np.uint64(1)
-        return [t for t, h in zip(terms, hit.tolist()) if h]
+    def among(self, langs: pa.ChunkedArray, terms: pa.ChunkedArray) -> pa.Array:
+        """For each term, whether its prefix may be among the names."""
+        start = {lang: zlib.crc32(lang.encode()) for lang in langs.unique().to_pylist()}
+        place = np.array([zlib.crc32(term[:self.size], start[lang]) for lang, term in
+                          zip(langs.to_pylist(), terms.to_pylist())], np.int64) & (len(self.bits) * 64 - 1)
+        return pa.array((self.bits[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool))
 
 
 def sieve(names: DataFrame, size: int | None) -> Sieve:
@@ -68,56 +67,74 @@ def sieve(names: DataFrame, size: int | None) -> Sieve:
     return Sieve(out.view(np.uint64), size)
 
 
-def _tally(documents: DataFrame, keys: list[str], size: int | None, known: Sieve | None) -> DataFrame:
-    """(*keys, term, n), added up over all documents.
+def _count(texts: pa.Array, groups: np.ndarray, size: int | None, least: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """(group, term, n) for the terms of some texts, each text being of one of the numbered ``groups``.
 
-    With a ``size``, ``n`` counts the documents that hold terms with a prefix of that many
-    bytes (or, if shorter, the whole term); without, the occurrences of each term.
+    With a ``size``, ``n`` counts the texts that hold terms with a prefix of that many bytes,
+    or the whole term if it is shorter; terms of fewer than ``least`` bytes are left out.
+    Without, ``n`` counts the occurrences of each term.
     """
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    text, code = pc.list_parent_indices(split).to_numpy(), coded.indices.to_numpy().astype(np.int64)
+    terms = coded.dictionary.cast(pa.binary())
+    wanted = (pc.binary_length(terms).to_numpy() >= least)[code]
+    text, code = text[wanted], code[wanted]
+    if size:
+        coded = pc.binary_slice(terms, 0, size).dictionary_encode()
+        terms, code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)[code]
+        text, code = np.divmod(np.unique(text * len(terms) + code), max(len(terms), 1))
+    found, n = np.unique(groups[text] * len(terms) + code, return_counts=True)
+    group, code = np.divmod(found, max(len(terms), 1))
+    return group, terms.take(pa.array(code)), n
+
+
+def _tally(documents: DataFrame, keys: list[str], size: int | None, known: Sieve | None) -> DataFrame:
+    """(*keys, term, n): the counts of ``_count`` for each task's documents, still to be added up."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
+    names = [*keys, "term", "n"]
+
+    def added(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by([*keys, "term"]).aggregate([("n", "sum")]).rename_columns(names)
+
+    def sifted(table: pa.Table) -> list[pa.RecordBatch]:
+        if shared.value is not None:
+            table = table.filter(shared.value.among(table.column("lang"), table.column("term")))
+        return table.combine_chunks().to_batches(max_chunksize=50_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: defaultdict[tuple, Counter] = defaultdict(Counter)
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for key, counts in held.items():
-                terms = list(counts) if shared.value is None else shared.value.keep(key[0], list(counts))
-                for i in range(0, len(terms), 50_000):
-                    part = terms[i:i + 50_000]
-                    yield pa.RecordBatch.from_arrays(
-                        [*[pa.array([k] * len(part), pa.string()) for k in key], pa.array(part, pa.binary()),
-                         pa.array([counts[t] for t in part], pa.int64())], [*keys, "term", "n"])
-            held.clear()
-
-        added = 0
+        least = shared.value.size if size and shared.value is not None else 1
+        held: list[pa.Table] = []
         for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in range(len(keys))]
-            for text, *key in zip(batch.column(len(keys)), *columns):
-                words = text.as_buffer().to_pybytes().translate(_LETTERS).split()
-                if size:
-                    if shared.value is not None:
-                        words = [w for w in words if len(w) >= shared.value.size]
-                    words = {w[:size] for w in words}
-                held[tuple(key)].update(words)
-                added += len(words)
-                if added > _HELD:
-                    added = sum(map(len, held.values()))
-                    if added > _HELD:
-                        yield from flush()
-                        added = 0
-        yield from flush()
+            texts = batch.column(len(keys))
+            _, ends, data = texts.buffers()
+            letters = pa.py_buffer(data.to_pybytes().translate(_LETTERS) if data else b"")
+            texts = pa.Array.from_buffers(pa.string(), len(texts), [None, ends, letters], offset=texts.offset)
+            group = pa.table(batch.columns[:len(keys)], keys).group_by(keys, use_threads=False).aggregate([])
+            place = {row: i for i, row in enumerate(zip(*[group.column(k).to_pylist() for k in keys]))}
+            groups = np.array([place[row] for row in zip(*[c.to_pylist() for c in batch.columns[:len(keys)]])], np.int64)
+            ends = np.cumsum(pc.binary_length(texts).to_numpy())
+            cuts = [0, *(np.flatnonzero(np.diff(ends // _CHUNK)) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                own, terms, n = _count(texts.slice(a, b - a), groups[a:b], size, least)
+                held.append(pa.table([*[group.column(k).take(pa.array(own)) for k in keys], terms, pa.array(n)], names))
+            if sum(map(len, held)) > _HELD:
+                held = [added(held)]
+                if len(held[0]) > _HELD // 2:
+                    yield from sifted(held.pop())
+        if held:
+            yield from sifted(added(held))
 
     fields = ", ".join(f"{k} string" for k in keys)
-    return (documents.select(*keys, F.col("text").cast("binary")).mapInArrow(run, f"{fields}, term binary, n long")
-            .groupBy(*keys, "term").agg(F.sum("n").alias("n")))
+    return documents.select(*keys, "text").mapInArrow(run, f"{fields}, term binary, n long")
 
 
 def frequent_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(lang, term) of the terms in at least ``min_documents`` documents of a language, by prefix refinement."""
     size, known, complete = FIRST, None, None
     while True:
-        level = save_table(_tally(documents, ["lang"], size, known).where(F.col("n") >= min_documents)
-                           .select("lang", "term"), "terms")
+        level = save_table(_tally(documents, ["lang"], size, known).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+                           .where(F.col("n") >= min_documents).select("lang", "term"), "terms")
         done = level.where(F.octet_length("term") < size)
         complete = done if complete is None else complete.unionByName(done)
         still_open = level.where(F.octet_length("term") == size)
@@ -194,9 +211,12 @@ def audit(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     """
     documents = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     kept = save_table(frequent_terms(documents, min_documents), "terms")
-    counted = _tally(documents, ["lang", "source"], None, sieve(kept, None)).join(kept, ["lang", "term"], "left_semi")
-    # One row per term, with as many entries as the language has sources.
-    by_term = save_table(counted.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("used")), "terms")
+    # Tasks have added up their own counts, so rows can go straight to where their term is put together:
+    # one row per term, with as many entries as the language has sources.
+    counted = (_tally(documents, ["lang", "source"], None, sieve(kept, None)).repartition("lang", "term")
+               .groupBy("lang", "term", "source").agg(F.sum("n").alias("n")))
+    by_term = save_table(counted.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("used"))
+                         .join(kept, ["lang", "term"], "left_semi"), "terms")
 
     used = by_term.select("lang", F.explode("used").alias("u")).groupBy("lang", "u.source").agg(F.sum("u.n").alias("total"))
     n_terms = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"))

@@ -5,7 +5,7 @@ more tokens than others of its language, falls back to single bytes or repeats t
 tokens is junk more often than not. Three measures tell:
 
 - characters per token, by a byte-level vocabulary of many languages;
-- the share of tokens that stand for single bytes, by a vocabulary with byte fallback;
+- the share of characters that a vocabulary with byte fallback lacks and spells in single bytes;
 - the entropy of a text's tokens.
 
 What is ordinary differs between languages and between short and long texts, so the bands of
@@ -37,7 +37,7 @@ from jigger.session import save_table
 #: A band reaches SPREAD times the distance between the quartiles beyond them, and at least
 #: MARGIN of the median, plus NOISE of it divided by the root of the number of tokens.
 SPREAD, MARGIN, NOISE = 3.0, 0.05, 1.0
-#: Additional share of single-byte tokens that is accepted whatever the quartiles.
+#: Additional share of characters in single bytes that is accepted whatever the quartiles.
 BYTE_MARGIN = 0.05
 #: Base rules: fewest words, and highest percentage of words in runs of RUN words that the text repeats.
 FEWEST_WORDS, MOST_REPEATED, RUN = 10, 20, 5
@@ -52,13 +52,15 @@ MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
 
 
 @lru_cache(maxsize=1)
-def vocabularies(folder: str) -> tuple[tiktoken.Encoding, sentencepiece.SentencePieceProcessor, frozenset[int]]:
-    """The vocabulary of many languages, the one with byte fallback, and the latter's ids of single bytes."""
+def vocabularies(folder: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The vocabulary of many languages, and which code points beyond ASCII the one with byte fallback lacks."""
     with open(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    fallback = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-    return (tiktoken.Encoding("many languages", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}),
-            fallback, frozenset(filter(fallback.is_byte, range(fallback.vocab_size()))))
+    pieces = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
+    lacks = np.ones(0x110000, bool)
+    lacks[[ord(c) for c in map(pieces.id_to_piece, range(pieces.vocab_size())) if len(c) == 1]] = False
+    lacks[:128] = False
+    return tiktoken.Encoding("many languages", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}), lacks
 
 
 def script(text: str) -> str:
@@ -111,19 +113,15 @@ def measure(texts: pa.Array, folder: str) -> dict[str, np.ndarray]:
                                  ([line for line in t.split("\n") if line.strip(_WHITE)] for t in strings)]),
         "n_repeat_words": repeated_words(codes, owner, n),
     }
-    many, fallback, single_bytes = vocabularies(folder)
+    many, lacks = vocabularies(folder)
     spelled = [many.encode_ordinary(" " + word) for word in vocabulary]
     lengths = np.array([len(ids) for ids in spelled], np.int64)
     flat = np.fromiter((i for ids in spelled for i in ids), np.int64, int(lengths.sum()))
     out["n_tokens"] = n_tokens = np.bincount(owner, weights=lengths[codes], minlength=n).astype(np.int64)
 
-    pieces = fallback.encode(vocabulary, num_threads=1)
-    n_pieces = np.array([len(ids) for ids in pieces], np.int64)
-    n_bytes = np.array([sum(map(single_bytes.__contains__, ids)) for ids in pieces], np.int64)
+    unknown = np.array([0 if t.isascii() else int(lacks[np.frombuffer(t.encode("utf-32-le"), np.uint32)].sum()) for t in strings])
     with np.errstate(invalid="ignore"):
-        out["chars_per_token"] = out["word_chars"] / n_tokens
-        out["byte_share"] = (np.bincount(owner, weights=n_bytes[codes], minlength=n)
-                             / np.bincount(owner, weights=n_pieces[codes], minlength=n))
+        out["chars_per_token"], out["byte_share"] = out["word_chars"] / n_tokens, unknown / out["word_chars"]
     # All tokens of all texts, then the share of each token in its text.
     begin = np.cumsum(lengths) - lengths
     of_word = lengths[codes]
