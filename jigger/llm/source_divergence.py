@@ -34,7 +34,7 @@ UNIT = 1_000_000_000
 #: Bitmaps have 16 bits per name, at least 2^16 and at most 2^27 of them (16 MB).
 _LEAST_BITS, _MOST_BITS = 16, 27
 #: Counts that a task holds before it adds them up or hands them on, and bytes of text that it counts at once.
-_HELD, _CHUNK = 2_000_000, 4_000_000
+_HELD, _CHUNK = 500_000, 1_000_000
 #: Terms whose shares are compared in one task.
 _BLOCK = 20_000
 #: ASCII letters in lower case and all bytes of other characters; everything else separates terms.
