@@ -28,23 +28,30 @@ def merge_cocktails(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     ``batch`` has name, source, category, glass_type_id and id (the id is used
     only for recipes not stored yet). A matched row gets its category
-    overwritten, even with NULL, and its glass only when the batch has one;
-    every other column is kept. Every stored row with the key matches.
+    overwritten, even with NULL, and its glass only when the batch has one. The
+    same holds for description and instructions, in a batch that has these
+    columns; an empty text is a value. Every other column is kept. Every stored
+    row with the key matches.
     """
     s = stored.withColumn("_s", F.lit(True)).alias("s")
-    b = (batch.select("name", "source", "category", "glass_type_id", "id")
+    texts = [c for c in ("description", "instructions") if c in batch.columns]
+    b = (batch.select("name", "source", "category", "glass_type_id", "id", *texts)
          .withColumn("_b", F.lit(True)).alias("b"))
     joined = s.join(b, (F.col("s.name") == F.col("b.name")) & (F.col("s.source") == F.col("b.source")), "full_outer")
     matched = F.col("_s").isNotNull() & F.col("_b").isNotNull()
     new_category = F.when(F.col("_b").isNotNull(), F.col("b.category")).otherwise(F.col("s.category"))
     new_glass = F.when(F.col("_b").isNotNull(), F.coalesce(F.col("b.glass_type_id"), F.col("s.glass_type_id"))) \
         .otherwise(F.col("s.glass_type_id"))
+    text = {c: F.coalesce(F.col(f"b.{c}"), F.col(f"s.{c}")) if c in texts else F.col(f"s.{c}")
+            for c in ("description", "instructions")}
     changed = (~F.col("s.category").eqNullSafe(new_category)) | (~F.col("s.glass_type_id").eqNullSafe(new_glass))
+    for c in texts:
+        changed = changed | ~F.col(f"s.{c}").eqNullSafe(text[c])
     out = joined.select(
         F.coalesce(F.col("s.id"), F.col("b.id")).alias("id"),
         F.coalesce(F.col("s.name"), F.col("b.name")).alias("name"),
-        F.col("s.description").alias("description"),
-        F.col("s.instructions").alias("instructions"),
+        text["description"].alias("description"),
+        text["instructions"].alias("instructions"),
         new_glass.alias("glass_type_id"),
         new_category.alias("category"),
         F.col("s.timing").alias("timing"),

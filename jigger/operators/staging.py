@@ -21,6 +21,10 @@ LINE_COLUMNS = ("source", "name", "category", "glass", "ingredient_order", "raw_
                 "position_overflow", "ingredient", "measure")
 
 
+# Texts of a recipe that only some sources deliver.
+RECIPE_TEXTS = ("description", "instructions")
+
+
 def conform_cocktail_db(df: DataFrame) -> DataFrame:
     """Map the first feed onto the line shape."""
     return df.select(
@@ -51,6 +55,24 @@ def conform_boston(df: DataFrame) -> DataFrame:
     )
 
 
+def conform_deliveries(df: DataFrame) -> DataFrame:
+    """Map recipe deliveries onto the line shape, with the texts and the time of delivery
+    added. Every line names its source; positions are parsed from text."""
+    return df.select(
+        "delivered_at",
+        "source",
+        "name",
+        "category",
+        "glass",
+        text.parse_position("position").alias("ingredient_order"),
+        F.col("position").alias("raw_position"),
+        text.position_overflow("position").alias("position_overflow"),
+        "ingredient",
+        "measure",
+        *RECIPE_TEXTS,
+    )
+
+
 def union_lines(parts: list[DataFrame]) -> DataFrame:
     """Stack conformed feeds; equal names from different sources stay apart by source."""
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -67,19 +89,22 @@ def conform_sources(cocktail_db: DataFrame | None, boston: DataFrame | None) ->
     return union_lines(parts)
 
 
-def recipe_headers(lines: DataFrame) -> DataFrame:
-    """One header per (source, name): the greatest raw category and glass by byte
-    order, each chosen independently, NULLs ignored.
+def recipe_headers(lines: DataFrame, *keys: str) -> DataFrame:
+    """One header per (source, name) and further ``keys``: the greatest raw category
+    and glass by byte order, each chosen independently, NULLs ignored; the same for
+    the description and instructions where the lines have them.
 
     The same aggregation counts the recipe's lines, its importable lines and
     its lines with an oversized position, so the abort checks and the import
     counters need no further pass over the lines."""
-    return lines.groupBy("source", "name").agg(
+    texts = [F.max(c).alias(c) for c in RECIPE_TEXTS if c in lines.columns]
+    return lines.groupBy(*keys, "source", "name").agg(
         F.max("category").alias("category"),
         F.max("glass").alias("raw_glass"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(valid_line()).alias("valid_lines"),
         F.count_if(F.col("position_overflow") & F.col("ingredient").isNotNull()).alias("overflow_lines"),
+        *texts,
     ).withColumn("glass", text.normalize_glass("raw_glass"))
 
 
@@ -176,17 +201,17 @@ def last_lines(lines: DataFrame) -> DataFrame:
                     F.col("w.measure").alias("quantity")))
 
 
-def abort_checks(headers: DataFrame) -> DataFrame:
+def abort_checks(headers: DataFrame, *keys: str) -> DataFrame:
     """Problems that make an import fail, one row per (source, name, problem):
     a NULL recipe name, a winning glass that is non-empty but all whitespace,
     and an all-digit position above the INT range on a line with an ingredient.
-    ``headers`` are the output of ``recipe_headers``."""
+    ``headers`` are the output of ``recipe_headers`` for the same ``keys``."""
     null_names = (headers.filter(F.col("name").isNull())
-                  .select("source", "name", F.lit("null_name").alias("problem"), "lines"))
+                  .select(*keys, "source", "name", F.lit("null_name").alias("problem"), "lines"))
     blank_glass = (headers.filter((F.col("raw_glass") != "") & text.is_blank("raw_glass"))
-                   .select("source", "name", F.lit("blank_glass").alias("problem"), "lines"))
+                   .select(*keys, "source", "name", F.lit("blank_glass").alias("problem"), "lines"))
     overflow = (headers.filter(F.col("overflow_lines") > 0)
-                .select("source", "name", F.lit("position_overflow").alias("problem"),
+                .select(*keys, "source", "name", F.lit("position_overflow").alias("problem"),
                         F.col("overflow_lines").alias("lines")))
     return null_names.unionByName(blank_glass).unionByName(overflow)
 

@@ -107,23 +107,27 @@ class ImportPlan:
         staging.require_clean(self.headers)
 
 
-def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...], limit: int = 0,
-                run_at: dt.datetime = DEFAULT_RUN_AT) -> ImportPlan:
-    """Build the import of conformed ``lines`` into ``catalog``."""
-    lines = staging.select_recipes(lines.filter(F.col("source").isin(*sources)), limit, sources)
-    headers = staging.recipe_headers(lines)
-    winners = staging.last_lines(lines)
-
+def merge_headers(headers: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
+    """The glass dimension and the recipe table after upserting recipe headers."""
     glass_dim = keys.add_missing(catalog.glass_type, headers.select(F.col("glass").alias("name")))
-    ingredient_dim = keys.add_missing(catalog.ingredient, winners.select(F.col("ingredient").alias("name")))
-
     glass_ids = glass_dim.select(F.col("id").alias("glass_type_id"), F.col("name").alias("glass"))
     batch = headers.join(glass_ids, "glass", "left")
     new_keys = batch.select("name", "source").join(
         catalog.cocktail.select("name", "source"), ["name", "source"], "left_anti")
     new_ids = keys.mint_ids(new_keys, ["source", "name"], catalog.cocktail.select("id"))
     batch = batch.join(new_ids, ["name", "source"], "left")
-    cocktails = merge.merge_cocktails(catalog.cocktail, batch)
+    return glass_dim, merge.merge_cocktails(catalog.cocktail, batch)
+
+
+def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...] = (), limit: int = 0,
+                run_at: dt.datetime = DEFAULT_RUN_AT) -> ImportPlan:
+    """Build the import of conformed ``lines`` into ``catalog``; without ``sources``, of all lines."""
+    if sources:
+        lines = staging.select_recipes(lines.filter(F.col("source").isin(*sources)), limit, sources)
+    headers = staging.recipe_headers(lines)
+    winners = staging.last_lines(lines)
+    glass_dim, cocktails = merge_headers(headers, catalog)
+    ingredient_dim = keys.add_missing(catalog.ingredient, winners.select(F.col("ingredient").alias("name")))
 
     recipe_ids = cocktails.select(F.col("id").alias("cocktail_id"), "name", "source")
     ingredient_ids = ingredient_dim.select(F.col("id").alias("ingredient_id"), F.col("name").alias("ingredient"))
@@ -136,8 +140,9 @@ def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...], li
 
 
 def run_import(spark: SparkSession, plan: ImportPlan, store: CatalogStore, label: str = "",
-               check_counts: bool = False) -> tuple[str, dict[str, int]]:
-    """Check the abort conditions, then write the four tables as one new version.
+               check_counts: bool = False, base: str | None = None) -> tuple[str, dict[str, int]]:
+    """Check the abort conditions, then write the four tables as one new version
+    (with ``base``: only if that is still the store's newest one).
 
     The headers and winning lines feed every table, and the dimensions and
     merged recipes feed the link table, so they are kept (memory, spilling to
@@ -147,7 +152,7 @@ def run_import(spark: SparkSession, plan: ImportPlan, store: CatalogStore, label
                  for df in (plan.headers, plan.winners, plan.glass_dim, plan.ingredient_dim, plan.cocktails)]
     try:
         plan.check()
-        return store.publish(plan.catalog().import_tables(), label=label, check_counts=check_counts)
+        return store.publish(plan.catalog().import_tables(), label=label, check_counts=check_counts, base=base)
     finally:
         for df in persisted:
             df.unpersist()
@@ -158,14 +163,19 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def import_into_store(spark: SparkSession, tables_dir: str, sources: tuple[str, ...], limit: int = 0,
-                      purpose: str = "import", check_counts: bool = False):
-    """Import the chosen feeds of ``tables_dir`` into its catalog and write the
-    result as a new catalog store under the shared folder."""
-    catalog = read_catalog(spark, tables_dir)
-    lines = read_feeds(spark, tables_dir, sources)
-    plan = plan_import(lines, catalog, sources, limit)
-    store = CatalogStore(spark, new_work_dir(spark, purpose))
-    version, counts = run_import(spark, plan, store, check_counts=check_counts)
+                      purpose: str = "import", check_counts: bool = False, store_dir: str | None = None):
+    """Import the chosen feeds of ``tables_dir`` into a catalog store.
+
+    With ``store_dir``, the import builds on the newest version of the store in
+    that folder, which starts as the catalog of ``tables_dir``. Without, that
+    catalog is merged into a new store under the shared folder."""
+    given, base = read_catalog(spark, tables_dir), None
+    store = CatalogStore(spark, store_dir or new_work_dir(spark, purpose))
+    if store_dir:
+        base = store.open(given)
+        given = store.read(base)
+    plan = plan_import(read_feeds(spark, tables_dir, sources), given, sources, limit)
+    version, counts = run_import(spark, plan, store, check_counts=check_counts, base=base)
     return plan, store, version, counts
 
 
@@ -196,13 +206,26 @@ def import_limited(spark: SparkSession, tables_dir: str, limit: int = 1000) -> D
     return plan.summary()
 
 
-def import_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preview an import of both feeds: rows per table and action, writing nothing."""
-    plan = plan_import(read_feeds(spark, tables_dir, schemas.SOURCES), read_catalog(spark, tables_dir), schemas.SOURCES)
+def preview_import(spark: SparkSession, tables_dir: str, choice: str = "both", limit: int = 0) -> DataFrame:
+    """Preview an import of the chosen feeds and the first ``limit`` recipes of each
+    (0: all): rows per table and action, writing nothing. Only a selected recipe
+    can make it fail."""
+    sources = source_choice(choice)
+    plan = plan_import(read_feeds(spark, tables_dir, sources), read_catalog(spark, tables_dir), sources, limit)
     plan.check()
     return plan.actions().filter(F.col("rows") > 0)
 
 
+def import_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview an import of both feeds."""
+    return preview_import(spark, tables_dir)
+
+
+def import_trial_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preview a trial import of the first 1,000 recipes of the first feed."""
+    return preview_import(spark, tables_dir, schemas.SOURCE_COCKTAIL_DB, 1000)
+
+
 def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-source import counters for both feeds, computed without writing."""
     plan = plan_import(read_feeds(spark, tables_dir, schemas.SOURCES), read_catalog(spark, tables_dir), schemas.SOURCES)
@@ -318,7 +341,9 @@ FROM ({LINES_SQL}) l JOIN picked p ON p.source = l.source AND p.name = l.name GR
 IMPORT_LIMITED_SQL = _limited_sql(1000)
 
 
-def _import_counts_sql() -> str:
+def imported_sql() -> str:
+    """WITH clauses for what an import of both feeds adds: recipe headers ``h``, linked
+    ingredients ``w``, and pairs of ids (``new:`` and a name where there is no id yet)."""
     from jigger.functions.sql import HEADERS_SQL, VALID_LINES_SQL
     return f"""
 WITH h AS ({HEADERS_SQL}),
@@ -330,6 +355,11 @@ ri AS (SELECT rc.*, coalesce(CAST(i.id AS VARCHAR), 'new:' || rc.ingredient) AS
 pairs AS (SELECT DISTINCT cid, iid FROM ri),
 stored AS (SELECT DISTINCT CAST(cocktail_id AS VARCHAR) AS cid, CAST(ingredient_id AS VARCHAR) AS iid
            FROM cocktail_ingredient)
+"""
+
+
+def _import_counts_sql() -> str:
+    return f"""{imported_sql()}
 SELECT 'glass_type' AS table_name, (SELECT count(*) FROM glass_type)
        + (SELECT count(DISTINCT glass) FROM h WHERE glass IS NOT NULL AND glass NOT IN (SELECT name FROM glass_type)) AS rows
 UNION ALL

@@ -33,6 +33,19 @@ BOSTON_SCHEMA = T.StructType([
     T.StructField("measure", T.StringType()),
 ])
 
+RECIPE_DELIVERIES_SCHEMA = T.StructType([
+    T.StructField("delivered_at", T.TimestampType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("glass", T.StringType()),
+    T.StructField("description", T.StringType()),
+    T.StructField("instructions", T.StringType()),
+    T.StructField("position", T.StringType()),
+    T.StructField("ingredient", T.StringType()),
+    T.StructField("measure", T.StringType()),
+])
+
 GLASS_TYPE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("name", T.StringType()),
@@ -116,6 +129,7 @@ PANTRY_SCHEMA = T.StructType([
 TABLE_SCHEMAS = {
     "the_cocktail_db": COCKTAIL_DB_SCHEMA,
     "boston_cocktails": BOSTON_SCHEMA,
+    "recipe_deliveries": RECIPE_DELIVERIES_SCHEMA,
     "glass_type": GLASS_TYPE_SCHEMA,
     "ingredient": INGREDIENT_SCHEMA,
     "cocktail": COCKTAIL_SCHEMA,

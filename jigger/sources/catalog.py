@@ -4,8 +4,12 @@ A store is a folder. Each write puts every table under a new version folder and
 only then appends one record to the store's publish log. Readers take the newest
 published version, so a failed or stopped write never becomes visible and the
 previous version stays readable. The log is itself a Parquet dataset written by
-Spark, so this works on any file system Spark can write to, with one writer at
-a time.
+Spark, so this works on any file system Spark can write to.
+
+A store keeps its name: an import reads the newest version, and publishes its
+result only if no other version has appeared meanwhile. Two writers that reach
+that last check in the same moment can still pass each other, so run one import
+into a store at a time.
 """
 
 from __future__ import annotations
@@ -31,6 +35,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
+class StaleCatalog(RuntimeError):
+    """Raised when a store has moved on since the version that a write started from."""
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The catalog tables an import reads and writes."""
@@ -110,9 +118,17 @@ class CatalogStore:
                   for name in schemas.IMPORT_TABLES}
         return Catalog(**tables)
 
-    def publish(self, tables: dict[str, DataFrame], label: str = "", check_counts: bool = True) -> tuple[str, dict[str, int]]:
+    def open(self, given: Catalog) -> str:
+        """The newest version, which is first made of the ``given`` tables if the store is new."""
+        return self.latest_version() or self.publish(given.import_tables(), label="given", check_counts=False)[0]
+
+    def publish(self, tables: dict[str, DataFrame], label: str = "", check_counts: bool = True,
+                base: str | None = None) -> tuple[str, dict[str, int]]:
         """Write every table under a new version, then publish it.
 
+        With ``base``, the version that the tables were made from, nothing is
+        published unless that is still the newest one.
+
         Returns the version and the row count of each stored table. With
         ``check_counts`` the count read back from storage must equal the count
         computed before writing, else nothing is published.
@@ -136,7 +152,9 @@ class CatalogStore:
         for name, n in expected.items():
             if counts[name] != n:
                 raise RuntimeError(f"{name}: stored {counts[name]} rows, expected {n}")
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        if base is not None and self.latest_version() != base:
+            raise StaleCatalog(f"{self.root} was changed since version {base}")
+        now = dt.datetime.now(dt.timezone.utc)
         record = self.spark.createDataFrame(
             [(version, now, label, name, counts[name]) for name in tables], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
@@ -155,3 +173,7 @@ class CatalogStore:
         """Row counts recorded when the version was published."""
         log = self._log()
         return log.filter(F.col("version") == version).select("table_name", "rows")
+
+    def row_counts(self, version: str) -> dict[str, int]:
+        """Row count of each table of a version, as recorded."""
+        return {r["table_name"]: r["rows"] for r in self.counts(version).collect()}
