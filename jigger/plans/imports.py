@@ -119,6 +119,30 @@ def merge_headers(headers: DataFrame, catalog: Catalog) -> tuple[DataFrame, Data
     return glass_dim, merge.merge_cocktails(catalog.cocktail, batch)
 
 
+def link_lines(winners: DataFrame, cocktails: DataFrame, ingredients: DataFrame, stored_links: DataFrame,
+               run_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Winning lines with their ids, and the link table after upserting them."""
+    recipe_ids = cocktails.select(F.col("id").alias("cocktail_id"), "name", "source")
+    ingredient_ids = ingredients.select(F.col("id").alias("ingredient_id"), F.col("name").alias("ingredient"))
+    resolved = (winners.join(recipe_ids, ["name", "source"], "inner")
+                .join(ingredient_ids, "ingredient", "inner"))
+    link_batch = resolved.select("cocktail_id", "ingredient_id", "quantity", "ingredient_order",
+                                 F.col("source").alias("source_dataset"))
+    return resolved, merge.merge_links(stored_links, link_batch, F.lit(run_at).cast("timestamp"))
+
+
+def merge_winners(winners: DataFrame, catalog: Catalog, run_at: dt.datetime = DEFAULT_RUN_AT) -> Catalog:
+    """The catalog after upserting winning lines only. Recipes it does not hold yet are added
+    by name and source; stored ones keep their category and glass, which a few lines cannot tell."""
+    stored = catalog.cocktail
+    unseen = winners.select("name", "source").distinct().join(stored.select("name", "source"), ["name", "source"], "left_anti")
+    unseen = keys.mint_ids(unseen, ["source", "name"], stored.select("id"))
+    cocktails = stored.unionByName(unseen, allowMissingColumns=True)
+    ingredients = keys.add_missing(catalog.ingredient, winners.select(F.col("ingredient").alias("name"))).drop("is_new")
+    _, links = link_lines(winners, cocktails, ingredients, catalog.cocktail_ingredient, run_at)
+    return catalog.with_tables(cocktail=cocktails, ingredient=ingredients, cocktail_ingredient=links.drop(merge.ACTION))
+
+
 def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...] = (), limit: int = 0,
                 run_at: dt.datetime = DEFAULT_RUN_AT) -> ImportPlan:
     """Build the import of conformed ``lines`` into ``catalog``; without ``sources``, of all lines."""
@@ -129,13 +153,7 @@ def plan_import(lines: DataFrame, catalog: Catalog, sources: tuple[str, ...] = (
     glass_dim, cocktails = merge_headers(headers, catalog)
     ingredient_dim = keys.add_missing(catalog.ingredient, winners.select(F.col("ingredient").alias("name")))
 
-    recipe_ids = cocktails.select(F.col("id").alias("cocktail_id"), "name", "source")
-    ingredient_ids = ingredient_dim.select(F.col("id").alias("ingredient_id"), F.col("name").alias("ingredient"))
-    resolved = (winners.join(recipe_ids, ["name", "source"], "inner")
-                .join(ingredient_ids, "ingredient", "inner"))
-    link_batch = resolved.select("cocktail_id", "ingredient_id", "quantity", "ingredient_order",
-                                 F.col("source").alias("source_dataset"))
-    links = merge.merge_links(catalog.cocktail_ingredient, link_batch, F.lit(run_at).cast("timestamp"))
+    resolved, links = link_lines(winners, cocktails, ingredient_dim, catalog.cocktail_ingredient, run_at)
     return ImportPlan(sources, lines, headers, winners, glass_dim, ingredient_dim, cocktails, resolved, links)
 
 

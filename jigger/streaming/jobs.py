@@ -6,6 +6,10 @@ neither loses nor repeats input), and writes every micro-batch's updated rows
 to a log folder named by batch id. Writing a batch again after a failure
 overwrites the same folder, so the log is idempotent; the current result is
 the latest logged row of each key.
+
+The import also merges each micro-batch into a catalog store, whose version
+carries the batch's number. A batch that comes again after a failure finds its
+number there and changes nothing.
 """
 
 from __future__ import annotations
@@ -16,10 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jigger import schemas
+from jigger.functions.times import utc_date
 from jigger.operators import staging
+from jigger.plans.imports import merge_winners
 from jigger.plans.ratings_jobs import VALID_RATINGS_SQL, is_valid
 from jigger.plans.staging_jobs import DEDUPE_LAST_LINE_SQL
 from jigger.session import new_work_dir
+from jigger.sources.catalog import CatalogStore, read_catalog
 from jigger.sources.tables import table_path
 
 
@@ -48,13 +55,21 @@ def _log_batches(log_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def run_to_end(updates: DataFrame, work_dir: str) -> str:
+def run_to_end(updates: DataFrame, work_dir: str, then: Callable[[DataFrame, int], None] | None = None) -> str:
     """Run an update-mode streaming query over everything available, then stop.
+    ``then`` is called with each batch as it was logged, and its number.
     Returns the folder holding the per-batch log."""
     log_dir = f"{work_dir}/log"
+    log = _log_batches(log_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log(batch, batch_id)
+        if then:
+            then(batch.sparkSession.read.schema(batch.schema).parquet(f"{log_dir}/batch={batch_id}"), batch_id)
+
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", f"{work_dir}/checkpoint")
-             .foreachBatch(_log_batches(log_dir))
+             .foreachBatch(write)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
@@ -68,12 +83,27 @@ def current_rows(spark: SparkSession, log_dir: str, keys: list[str], values: lis
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def merge_batch(store: CatalogStore, winners: DataFrame, batch_id: int) -> None:
+    """Merge a batch of winning lines of the first feed into the newest version of ``store``, once."""
+    label = f"batch {batch_id}"
+    if store.latest_version(label) is None:
+        base = store.latest_version()
+        merged = merge_winners(winners.withColumn("source", F.lit(schemas.SOURCE_COCKTAIL_DB)), store.read(base))
+        store.publish(merged.import_tables(), label=label, check_counts=False, base=base)
+
+
 def stream_import_lines(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Import the first feed's lines as they arrive: per (recipe, stripped
     ingredient) the winning line so far, exactly as a one-shot import picks it,
     whatever the arrival order or batch boundaries (a max is order-free).
-    Passing the ``work`` folder of an earlier run resumes it."""
+
+    Every batch updates the links of the catalog store in ``<work>/catalog``,
+    which starts as the catalog of ``tables_dir``. The result shows the fed links
+    as that store holds them. Passing the ``work`` folder of an earlier run
+    resumes it."""
     work = work or new_work_dir(spark, "stream_import")
+    store = CatalogStore(spark, f"{work}/catalog")
+    store.open(read_catalog(spark, tables_dir))
     lines = staging.conform_cocktail_db(_stream(spark, tables_dir, "the_cocktail_db", schemas.COCKTAIL_DB_ARRIVAL_SCHEMA))
     winners = (staging.valid_lines(lines)
                .groupBy("name", F.col("ingredient_key").alias("ingredient"))
@@ -81,8 +111,16 @@ def stream_import_lines(spark: SparkSession, tables_dir: str, work: str | None =
                                    "ingredient_order", "measure")).alias("w"))
                .select("name", "ingredient", F.col("w.ingredient_order").alias("ingredient_order"),
                        F.col("w.measure").alias("quantity")))
-    log_dir = run_to_end(winners, work)
-    return current_rows(spark, log_dir, ["name", "ingredient"], ["ingredient_order", "quantity"])
+    log_dir = run_to_end(winners, work, lambda batch, batch_id: merge_batch(store, batch, batch_id))
+    final = store.read()
+    fed = spark.read.schema(winners.schema).parquet(log_dir).select("name", "ingredient").distinct()
+    recipes = final.cocktail.filter(F.col("source") == schemas.SOURCE_COCKTAIL_DB).select(
+        F.col("id").alias("cocktail_id"), "name")
+    ingredients = final.ingredient.select(F.col("id").alias("ingredient_id"), F.col("name").alias("ingredient"))
+    # A recipe that is stored twice has its links twice.
+    return (final.cocktail_ingredient.join(recipes, "cocktail_id").join(ingredients, "ingredient_id")
+            .join(fed, ["name", "ingredient"], "left_semi")
+            .select("name", "ingredient", "ingredient_order", "quantity").distinct())
 
 
 STREAM_IMPORT_LINES_SQL = f"""
@@ -115,7 +153,7 @@ def stream_daily_ratings(spark: SparkSession, tables_dir: str, work: str | None
     rating updates its own day, whenever it arrives. Passing the ``work``
     folder of an earlier run resumes it."""
     work = work or new_work_dir(spark, "stream_daily")
-    daily = (_valid_ratings_stream(spark, tables_dir).groupBy(F.to_date("created_at").alias("day"))
+    daily = (_valid_ratings_stream(spark, tables_dir).groupBy(utc_date("created_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"),
                   F.count_if(F.col("private") == F.lit(False)).alias("public_ratings")))
     log_dir = run_to_end(daily, work)

@@ -62,3 +62,17 @@ def test_new_ids_are_unique_and_unused(spark, data_dir):
     for df in (imports.dim_ingredient(spark, tables_dir), imports.merge_cocktails(spark, tables_dir),
                imports.dim_glass_type(spark, tables_dir)):
         assert df.groupBy("id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_trial_preview_follows_the_choice(spark, data_dir):
+    """Every choice accounts for all stored rows; one feed never touches the other's recipes."""
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    stored = {name: table.count() for name, table in read_catalog(spark, tables_dir).import_tables().items()}
+    for choice, limit in (("the_cocktail_db", 20), ("both", 5)):
+        rows = imports.preview_import(spark, tables_dir, choice, limit).collect()
+        kept = {name: sum(r.rows for r in rows if r.table_name == name and r.action != "insert") for name in stored}
+        assert kept == stored
+        touched = sum(r.rows for r in rows if r.table_name == "cocktail" and r.action != "untouched")
+        assert 0 < touched <= 2 * limit + 1  # a recipe may be stored twice
+    with pytest.raises(ValueError):
+        imports.preview_import(spark, tables_dir, "both", -1)

@@ -47,7 +47,34 @@ def test_import_lines_stream_matches_batch(spark, data_dir):
     src = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="stream-test-")
     _split_table(spark, src, "the_cocktail_db", 3, out)
-    _split_table(spark, src, "boston_cocktails", 1, out)
+    for name in ("boston_cocktails", "glass_type", "ingredient", "cocktail", "cocktail_ingredient"):
+        _split_table(spark, src, name, 1, out)
     got = spark_rows(jobs.stream_import_lines(spark, out))
     want = duckdb_rows(out, jobs.STREAM_IMPORT_LINES_SQL)
     assert same_rows(got, want)
+
+
+def test_stored_links_after_a_restart_equal_one_import(spark, data_dir):
+    """Lines arrive in three batches with a stop between them; one batch is then merged again."""
+    from jigger import schemas
+    from jigger.plans.imports import plan_import
+    from jigger.operators import staging
+    from jigger.sources.catalog import CatalogStore, read_catalog
+    from jigger.sources.tables import read_cocktail_db
+    from tests.helpers import rows
+
+    src, out = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="stream-test-")
+    for name in schemas.IMPORT_TABLES:
+        os.symlink(os.path.join(src, f"{name}.parquet"), os.path.join(out, f"{name}.parquet"))
+    lines = spark.read.parquet(os.path.join(src, "the_cocktail_db.parquet"))
+    folder, work = os.path.join(out, "the_cocktail_db.parquet"), tempfile.mkdtemp(prefix="stream-work-")
+    for part in range(3):
+        lines.filter(F.pmod(F.hash("drink", "ingredient_order"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(folder)
+        jobs.stream_import_lines(spark, out, work)
+    store = CatalogStore(spark, f"{work}/catalog")
+    version = store.latest_version()
+    jobs.merge_batch(store, spark.read.parquet(f"{work}/log/batch=0"), 0)
+    assert store.latest_version() == version
+
+    plan = plan_import(staging.conform_cocktail_db(read_cocktail_db(spark, src)), read_catalog(spark, src))
+    assert rows(store.read().cocktail_ingredient) == rows(plan.catalog().cocktail_ingredient)
