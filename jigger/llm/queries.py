@@ -57,11 +57,10 @@ def duplicate_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_duplicates.remove_duplicate_lines(documents)
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(text, toxic) of the labelled documents outside the held-out fifth."""
-    labels = read(spark, tables_dir, "labels").where("toxic is not null").select("doc_id", "toxic")
-    return (read(spark, tables_dir, "documents").select("doc_id", "text").where(~held_out())
-            .join(labels, "doc_id").select("text", "toxic"))
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on the labelled documents outside the held-out fifth."""
+    labels = read(spark, tables_dir, "labels").where(~held_out())
+    return toxicity.fit_toxicity(read(spark, tables_dir, "documents"), labels)
 
 
 def held_out() -> Column:
@@ -71,8 +70,8 @@ def held_out() -> Column:
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, from a model trained on four fifths of the labels."""
-    model = toxicity.fit_toxicity(labelled_documents(spark, tables_dir))
-    scored = toxicity.score_toxicity(read(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(documents, toxicity_model(spark, tables_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -29,9 +29,11 @@ WIDTH = 24
 SPREAD, DECAY = 6, 0.6
 LETTERS = 48
 START, END = 46, 47
-LANDMARKS = 128
-#: Bounds of the training sample: toxic and clean documents, and different words of one document.
-TOXIC_SAMPLE, CLEAN_SAMPLE, WORDS_SAMPLE = 1500, 2500, 1500
+LANDMARKS = 192
+#: Bounds of the training sample: toxic and clean documents.
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 2500
+#: Standard deviations by which letters must be more frequent in toxic documents than chance allows.
+SUSPICION = 5.0
 #: Subsequences are told apart by their numbers' hash; a table has a weight for each.
 TABLE = 1 << 17
 #: Marks that only tear a word apart are read over.
@@ -135,55 +137,70 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.blend[:-1] + self.blend[-1], -30, 30)))
 
 
-def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
-    """Train on a bounded sample of (text, toxic) rows; see the ``*_SAMPLE`` constants.
-
-    Rows whose text or label is NULL are left out. With no toxic or no clean rows the model
-    gives every text the share of toxic labels, or 0 without any.
-    """
-    rows = labelled.where("text is not null and toxic is not null")
-    order = F.xxhash64("text", F.lit(seed))
-    words = F.array_distinct(F.split(F.translate(F.lower("text"), _MARKS, ""), r"\s+"))
-    picked = [r for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))
-              for r in (rows.where(F.col("toxic") == label).orderBy(order).limit(most)
-                        .select("toxic", F.array_join(F.slice(words, 1, WORDS_SAMPLE), " ").alias("words")).collect())]
-    label = np.array([r.toxic for r in picked], float)
-    if len(set(label)) < 2:
+def _spread(held: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` columns of ``held`` (documents x words), each holding as many documents as possible that the
+    columns before do not, so that words of small languages get their turn."""
+    chosen: list[int] = []
+    waiting = np.ones(len(held), bool)
+    while len(chosen) < min(most, held.shape[1]):
+        gain = held[waiting].sum(axis=0)
+        gain[chosen] = -1
+        best = int(gain.argmax())
+        if gain[best] <= 0:  # every document has a word; begin another round
+            if waiting.all():
+                break
+            waiting[:] = True
+            continue
+        chosen.append(best)
+        waiting &= ~held[:, best]
+    return np.array(chosen, np.int64)
+
+
+def train(texts: list[str], label: np.ndarray, seed: int = 7) -> ToxicityModel:
+    """A model from whole texts and their labels (1: toxic, 0: clean)."""
+    if len(set(label.tolist())) < 2:
         base = 9.0 if len(label) and label[0] else -9.0
         return ToxicityModel(np.zeros(TABLE, np.float32), -1.0, np.array([0.0, 0.0, 0.0, base]))
     known: dict[str, int] = {}
-    bags = [np.unique([known.setdefault(p, len(known)) for w in r.words.split(" ") if w for p in pieces(w)]).astype(np.int64)
-            for r in picked]
+    bags = [np.unique([known.setdefault(p, len(known)) for w in set(t.lower().translate(_NOISE).split())
+                       for p in pieces(w)]).astype(np.int64) for t in texts]
     words, rng = list(known), np.random.default_rng(seed)
-    del picked, known
-    # First suspicion: four letters in a row that toxic documents hold more often than chance allows.
+    del known
+    n_clean, n_toxic = float((1 - label).sum()), float(label.sum())
+
+    def surprise(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+        """Standard deviations between the shares of toxic and clean documents that hold something."""
+        pooled = (in_clean + in_toxic + 1) / (n_clean + n_toxic + 2)
+        return (in_toxic / n_toxic - in_clean / n_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
+
+    # First suspicion: a word, or four letters in a row, that toxic documents hold more often than chance allows.
     codes = letter_codes(words).astype(np.int32)
     runs = ((codes[:, :-3] * LETTERS + codes[:, 1:-2]) * LETTERS + codes[:, 2:-1]) * LETTERS + codes[:, 3:]
     runs[codes[:, 3:] < 0] = 0
     seen = np.zeros((2, LETTERS**4), np.float32)
     for bag, toxic in zip(bags, label):
         seen[int(toxic), np.unique(runs[bag])] += 1
-    n_clean, n_toxic = float((1 - label).sum()), float(label.sum())
-    pooled = (seen.sum(axis=0) + 1) / (n_clean + n_toxic + 2)
-    surprise = (seen[1] / n_toxic - seen[0] / n_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
-    surprise[0] = 0
-    margin = np.sort(surprise[runs], axis=1)[:, -2]  # two such runs, as one may open innocent words too
-    del seen, pooled, surprise, runs, codes
-
-    clean = np.unique(np.concatenate([b for b, t in zip(bags, label) if not t] or [np.empty(0, np.int64)]))
-    is_clean = np.zeros(len(words), bool)
-    is_clean[clean] = True
-    toxic_bags = [b[~is_clean[b]] for b, t in zip(bags, label) if t]
+    by_run = surprise(*seen)
+    by_run[0] = 0
+    margin = np.sort(by_run[runs], axis=1)[:, -2]  # two such runs, as one may open innocent words too
+    del seen, by_run, runs, codes
+
+    clean = np.unique(np.concatenate([b for b, t in zip(bags, label) if not t]))
+    in_clean = np.bincount(np.concatenate([b for b, t in zip(bags, label) if not t]), minlength=len(words))
+    in_toxic = np.bincount(np.concatenate([b for b, t in zip(bags, label) if t]), minlength=len(words))
+    margin = np.maximum(margin, surprise(in_clean, in_toxic))
+    # Each word is judged on its own, so one of a small language needs no more evidence than others.
+    suspect = (margin > SUSPICION) & (in_clean / n_clean < in_toxic / n_toxic / 20)
+    toxic = np.flatnonzero(suspect)
+    clean = clean[~suspect[clean]]
+    held = np.array([np.isin(toxic, b, assume_unique=True) for b, t in zip(bags, label) if t])
     table, offset = np.zeros(TABLE, np.float32), -1.0
-    least = np.median([margin[b].max() for b in toxic_bags if len(b)] or [0.0]) / 2
-    toxic, held = np.unique(np.concatenate([b[margin[b] > least] for b in toxic_bags] or [clean[:0]]),
-                            return_counts=True)
     for _ in range(3):  # each time with the clean words that looked worst the last time
         if not len(toxic) or not len(clean):
             break
         hard = clean[np.argsort(-margin[clean])[:5000]]
         chosen = np.unique(np.r_[hard, rng.choice(clean, min(len(clean), 15_000), replace=False)])
-        marks = np.r_[toxic[np.argsort(-held)[:LANDMARKS // 2]],
+        marks = np.r_[toxic[_spread(held, LANDMARKS // 2)],
                       rng.choice(chosen, min(len(chosen), LANDMARKS // 2), replace=False)]
         base = np.zeros((TABLE, len(marks)), np.float32)
         norm = np.full(len(marks), 1e-9)
@@ -196,18 +213,35 @@ def fit_toxicity(labelled: DataFrame, seed: int = 7) -> ToxicityModel:
         nystrom = vector[:, keep] / np.sqrt(value[keep])
         own = np.r_[toxic, chosen]
         y = np.r_[np.ones(len(toxic)), -np.ones(len(chosen))]
-        share = np.r_[0.5 * held / held.sum(), np.full(len(chosen), 0.5 / len(chosen))] * len(y)
+        weight = np.sqrt(in_toxic[toxic])
+        share = np.r_[0.5 * weight / weight.sum(), np.full(len(chosen), 0.5 / len(chosen))] * len(y)
         w = _machine(project([words[i] for i in own], base) @ nystrom, y, share)
         table, offset = base @ (nystrom @ w[:-1]).astype(np.float32), float(w[-1])
         del base
         margin = project(words, table) + offset
     model = ToxicityModel(table, offset, np.zeros(4))
-    evidence = np.array([[max(margin[b].max(initial=-2.0), -2.0), np.log1p((margin[b] > 0).sum()),
-                          np.log1p(1000 * (margin[b] > 0).sum() / max(len(b), 1))] for b in bags])
-    model.blend = _logistic(evidence, label)
+    model.blend = _logistic(np.vstack([model.evidence(texts[i:i + 500]) for i in range(0, len(texts), 500)]), label)
     return model
 
 
+def fit_toxicity(documents: DataFrame, labels: DataFrame, seed: int = 7) -> ToxicityModel:
+    """Train on ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) mark.
+
+    At most TOXIC_SAMPLE toxic and CLEAN_SAMPLE clean ids are drawn from the labels alone, so
+    documents are read once, with nothing shuffled, and only texts of the sample reach the
+    driver, whole. Rows whose id, text or label is NULL are left out. With no toxic or no clean
+    rows the model gives every text the share of toxic labels, or 0 without any.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
+    order = F.xxhash64("doc_id", F.lit(seed))
+    toxic, clean = (labels.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(most)
+                    for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)))
+    rows = (documents.where("text is not null").select("doc_id", "text")
+            .join(F.broadcast(toxic.unionByName(clean)), "doc_id").select("text", "toxic").toArrow())
+    rows = rows.sort_by([("text", "ascending"), ("toxic", "ascending")])  # the same model whatever the order of rows
+    return train(rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(float), seed)
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` (0 to 1, higher: more likely toxic) to ``documents``.
 

@@ -176,8 +176,9 @@ def test_toxicity_on_held_out_texts(spark):
         words = [rng.choice(WORDS) + rng.choice(WORDS) for _ in range(30)]
         return " ".join(words[:20] + (["grumblewort", "snotfizzle"] if toxic else []) + words[20:])
 
-    labelled = [(text(i % 4 == 0), int(i % 4 == 0)) for i in range(300)] + [(None, 1), ("x", None)]
-    model = toxicity.fit_toxicity(spark.createDataFrame(labelled, "text string, toxic int"))
+    made = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(300)] + [(300, None, 1), (301, "x", None), (None, "x", 1)]
+    frame = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
     held = [(text(i % 2 == 0), i % 2 == 0) for i in range(100)]
     assert np.mean([(s >= 0.5) == t for s, (_, t) in zip(model.score([t for t, _ in held]), held)]) >= 0.95
     altered = model.score(["you grum-blewort", "you snotfiizzle", "", None])
