@@ -17,8 +17,7 @@ from jigger.session import save_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.5, by a model trained on the labels of the corpus."""
-    model = toxicity.fit_toxicity(queries.labelled_documents(spark, sf_dir))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return toxicity.score_toxicity(docs, queries.toxicity_model(spark, sf_dir)).where("score < 0.5").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
