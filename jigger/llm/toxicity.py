@@ -36,6 +36,8 @@ TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 2500
 SUSPICION = 5.0
 #: Subsequences are told apart by their numbers' hash; a table has a weight for each.
 TABLE = 1 << 17
+#: Words that are compared at once; small pieces keep using the same memory.
+_AT_ONCE = 8192
 #: Marks that only tear a word apart are read over.
 _MARKS = "-_.,;:!?*'\"()|"
 _NOISE = str.maketrans("", "", _MARKS)
@@ -74,6 +76,8 @@ def subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, fl
 
 def project(words: list[str], table: np.ndarray) -> np.ndarray:
     """Sum of the table's rows over each word's weighted subsequences, scaled to unit self-similarity."""
+    if len(words) > _AT_ONCE:
+        return np.concatenate([project(words[i:i + _AT_ONCE], table) for i in range(0, len(words), _AT_ONCE)])
     total = np.zeros((len(words), *table.shape[1:]), np.float32)
     norm = np.full(len(words), 1e-9)
     for rows, numbers, weight in subsequences(letter_codes(words)):
@@ -137,6 +141,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.blend[:-1] + self.blend[-1], -30, 30)))
 
 
+def _runs(codes: np.ndarray) -> np.ndarray:
+    """A number for each four letters in a row, 0 past the end of a word."""
+    runs = ((codes[:, :-3] * LETTERS + codes[:, 1:-2]) * LETTERS + codes[:, 2:-1]) * LETTERS + codes[:, 3:]
+    return np.where(codes[:, 3:] < 0, 0, runs).astype(np.int32)
+
+
 def _spread(held: np.ndarray, most: int) -> np.ndarray:
     """Up to ``most`` columns of ``held`` (documents x words), each holding as many documents as possible that the
     columns before do not, so that words of small languages get their turn."""
@@ -162,7 +172,7 @@ def train(texts: list[str], label: np.ndarray, seed: int = 7) -> ToxicityModel:
         base = 9.0 if len(label) and label[0] else -9.0
         return ToxicityModel(np.zeros(TABLE, np.float32), -1.0, np.array([0.0, 0.0, 0.0, base]))
     known: dict[str, int] = {}
-    bags = [np.unique([known.setdefault(p, len(known)) for w in set(t.lower().translate(_NOISE).split())
+    bags = [np.unique([known.setdefault(p, len(known)) for w in dict.fromkeys(t.lower().translate(_NOISE).split())
                        for p in pieces(w)]).astype(np.int64) for t in texts]
     words, rng = list(known), np.random.default_rng(seed)
     del known
@@ -174,16 +184,15 @@ def train(texts: list[str], label: np.ndarray, seed: int = 7) -> ToxicityModel:
         return (in_toxic / n_toxic - in_clean / n_clean) / np.sqrt(pooled * (1 - pooled) * (1 / n_clean + 1 / n_toxic))
 
     # First suspicion: a word, or four letters in a row, that toxic documents hold more often than chance allows.
-    codes = letter_codes(words).astype(np.int32)
-    runs = ((codes[:, :-3] * LETTERS + codes[:, 1:-2]) * LETTERS + codes[:, 2:-1]) * LETTERS + codes[:, 3:]
-    runs[codes[:, 3:] < 0] = 0
-    seen = np.zeros((2, LETTERS**4), np.float32)
+    runs = np.concatenate([_runs(letter_codes(words[i:i + _AT_ONCE])) for i in range(0, len(words), _AT_ONCE)])
+    names, runs = np.unique(runs, return_inverse=True)
+    seen = np.zeros((2, len(names)))
     for bag, toxic in zip(bags, label):
         seen[int(toxic), np.unique(runs[bag])] += 1
     by_run = surprise(*seen)
-    by_run[0] = 0
+    by_run[names == 0] = 0
     margin = np.sort(by_run[runs], axis=1)[:, -2]  # two such runs, as one may open innocent words too
-    del seen, by_run, runs, codes
+    del seen, by_run, names, runs
 
     clean = np.unique(np.concatenate([b for b, t in zip(bags, label) if not t]))
     in_clean = np.bincount(np.concatenate([b for b, t in zip(bags, label) if not t]), minlength=len(words))
@@ -195,9 +204,11 @@ def train(texts: list[str], label: np.ndarray, seed: int = 7) -> ToxicityModel:
     clean = clean[~suspect[clean]]
     held = np.array([np.isin(toxic, b, assume_unique=True) for b, t in zip(bags, label) if t])
     table, offset = np.zeros(TABLE, np.float32), -1.0
-    for _ in range(3):  # each time with the clean words that looked worst the last time
+    for turn in range(3):  # each time with the clean words that looked worst the last time
         if not len(toxic) or not len(clean):
             break
+        if turn:
+            margin = project(words, table) + offset
         hard = clean[np.argsort(-margin[clean])[:5000]]
         chosen = np.unique(np.r_[hard, rng.choice(clean, min(len(clean), 15_000), replace=False)])
         marks = np.r_[toxic[_spread(held, LANDMARKS // 2)],
@@ -218,7 +229,6 @@ def train(texts: list[str], label: np.ndarray, seed: int = 7) -> ToxicityModel:
         w = _machine(project([words[i] for i in own], base) @ nystrom, y, share)
         table, offset = base @ (nystrom @ w[:-1]).astype(np.float32), float(w[-1])
         del base
-        margin = project(words, table) + offset
     model = ToxicityModel(table, offset, np.zeros(4))
     model.blend = _logistic(np.vstack([model.evidence(texts[i:i + 500]) for i in range(0, len(texts), 500)]), label)
     return model
