@@ -17,6 +17,7 @@ from jigger.functions.sql import (HEADERS_SQL, LINES_SQL, VALID_LINES_SQL, fold_
 from jigger.operators import staging
 from jigger.plans.imports import read_feeds, source_choice
 from jigger.session import new_work_dir
+from jigger.session import save_table
 from jigger.sources.tables import read_boston, read_cocktail_db, read_raw, read_table
 
 DB_COLUMNS = [f.name for f in schemas.COCKTAIL_DB_SCHEMA.fields]
@@ -131,10 +132,11 @@ WHERE name = 'House Punch' AND ingredient IS NOT NULL
 def join_recipe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each line with an ingredient, next to its recipe's header.
 
-    The header side has one row per recipe; a recipe spread over a huge number
-    of lines is split across tasks by adaptive skew-join handling."""
+    The headers, one row per recipe, are written first. Both sides of the join then
+    have an exchange of their own, so adaptive execution can split a recipe with a
+    huge number of lines across tasks."""
     lines = _both(spark, tables_dir)
-    headers = staging.recipe_headers(lines).select("source", "name", "category", "glass")
+    headers = save_table(staging.recipe_headers(lines).select("source", "name", "category", "glass"), "headers")
     return (lines.filter(F.col("ingredient").isNotNull()).drop("category", "glass")
             .join(headers, ["source", "name"])
             .select("source", "name", "category", "glass", "ingredient_order", "ingredient", "measure"))
