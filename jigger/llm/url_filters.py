@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 
 from jigger.session import save_table
 
-_URL = r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)"
+_URL = r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)(?::[0-9]*)?([^?#]*)"
 
 
 def url_keys(url: str = "url") -> Column:
-    """What a URL can be listed under: its host, parent domains of two labels at least, and host with leading folders."""
+    """What a URL can be listed under: its host, parent domains of two labels at least, and host with leading folders, the root first."""
     host = F.regexp_replace(F.lower(F.regexp_extract(url, _URL, 1)), r"\.$", "")
     labels, folders = F.split(host, r"\."), F.split(F.regexp_extract(url, _URL, 2), "/")
     domains = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 1, F.lit(1))),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     # The last part of a path is a page, not a folder.
     deepest = F.size(folders) - 1
-    paths = F.when(deepest >= 2, F.transform(F.sequence(F.lit(2), F.greatest(deepest, F.lit(2))), lambda i: F.concat(
-        host, F.array_join(F.slice(folders, 1, i), "/"), F.lit("/"))))
-    return F.when(host != "", F.array_distinct(F.concat(domains, F.coalesce(paths, F.array().cast("array<string>")))))
+    paths = F.transform(F.sequence(F.lit(1), F.greatest(deepest, F.lit(1))), lambda i: F.concat(
+        host, F.array_join(F.slice(folders, 1, i), "/"), F.lit("/")))
+    return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` (with url and fetched_at) plus ``blocked``, ``rule`` and ``category``.
 
     The longest rule active at the time of the fetch decides; ``rule`` is NULL when none
-    was. A rule names a host with all its subdomains, or a host and folders ending in
-    ``/``. NULL or malformed URLs and captures without a time match nothing and pass.
+    was. A rule names a host with all its subdomains, or one host and folders ending in
+    ``/`` (``example.com/`` is all of that host alone). IPv6 hosts stand in brackets. NULL or malformed URLs and captures without a time match nothing and pass.
     Repeated captures are decided alike, one row each; existing columns of the three
     names are replaced.
     """
@@ -65,7 +65,8 @@ def filter_urls(captures: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to")))
     best = F.max(F.struct(F.length("rule").alias("length"), "rule", "action", "category"))
     decided = save_table(asked.withColumn("rule", F.explode(url_keys())).join(intervals, "rule").where(active)
-                         .groupBy("url", "fetched_at").agg(best.alias("_best")), "url-filters")
+                         .groupBy("url", "fetched_at").agg(best.alias("rule")), "url-filters")
+    # The decision is held in a column that is replaced, so that no other column of the captures can clash.
     return captures.select(*kept).join(decided, ["url", "fetched_at"], "left").select(
-        *kept, F.coalesce(F.col("_best.action") == "block", F.lit(False)).alias("blocked"),
-        F.col("_best.rule").alias("rule"), F.col("_best.category").alias("category"))
+        *kept, F.coalesce(F.col("rule.action") == "block", F.lit(False)).alias("blocked"),
+        F.col("rule.rule").alias("rule"), F.col("rule.category").alias("category"))

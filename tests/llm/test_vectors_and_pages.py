@@ -1,6 +1,9 @@
 """Vector, URL and archive operators on small made-up rows."""
 
 import datetime as dt
+import gzip
+import time
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -84,3 +87,56 @@ def test_derived_records_refer_to_their_response(spark):
     assert b"WARC-Refers-To: <urn:1>" in head and b"WARC-Source-Header: X-A: b" in head
     assert block == bytes(text.block) + b"\r\n\r\n"
     assert got["<urn:2>", "metadata"].refers_to_digest == "sha1:GIVEN"
+
+
+RESPONSES = ("record_id string, target_uri string, warc_date string, http_headers string, payload binary, "
+             "payload_digest string")
+
+
+def test_derived_records_unpack_bodies_and_skip_images(spark):
+    page = "<title>Café</title><p>One<p>two".encode()
+    packed = gzip.compress(page[:20]) + gzip.compress(page[20:])
+    chunked = b"".join(b"%x;n=1\r\n%s\r\n" % (len(part), part) for part in (packed[:30], packed[30:])) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    image = b"\x89PNG\r\n\x1a\n\0\0<p>"
+    made = {"packed": ("Content-Type: text/html\r\nContent-Encoding: gzip", packed),
+            "chunked": ("content-type: text/html\r\nTransfer-Encoding: chunked\r\nContent-Encoding: x-gzip", chunked),
+            "deflate": ("Content-Encoding: deflate", raw.compress(page) + raw.flush()),
+            "unpacked before": ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page),
+            "plain": ("Content-Type: text/plain; charset=latin-1", b"a <b  caf\xe9\n\n c"),
+            "image": ("Content-Type: image/png", image), "unnamed image": (None, image),
+            "other coding": ("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b\x02"), "no text set": (
+                "Content-Type: text/html; charset=hex", page)}
+    frame = spark.createDataFrame([(k, "http://h.example/", None, h, b, None) for k, (h, b) in made.items()], RESPONSES)
+    got = {(r.refers_to, r.record_type): bytes(r.block).decode() for r in warc_derivatives.derive_records(frame).collect()}
+    assert {k for k, kind in got if kind == "metadata"} == set(made)
+    assert {k: text for (k, kind), text in got.items() if kind == "conversion"} == {
+        **dict.fromkeys(("packed", "chunked", "deflate", "unpacked before", "no text set"), "Café\nOne\ntwo"),
+        "plain": "a <b café\nc"}
+    assert got["image", "metadata"] == "content-type: image/png\r\n"
+
+
+def test_broken_pages_are_read_once(spark):
+    # Deliberately broken: a megabyte of tags that never end, and a reference with too many digits.
+    pages = [part * (1_000_000 // len(part)) for part in (
+        "<a ", "<p ", "<title ", "<html ", "<a href=", "<!-- ", "<script ", "</", "&#", " href ", "<a href = ' ", "< ")]
+    pages.append("<p>&#" + "1" * 5000 + ";x")
+    start = time.monotonic()
+    for page in pages:
+        list(warc_derivatives._blocks("http://h.example/", "", page.encode()))
+    assert time.monotonic() - start < len(pages)
+    assert warc_derivatives.plain_text(pages[-1]) == "\ufffdx"
+
+
+def test_url_rules_for_a_whole_host_and_for_ipv6(spark):
+    at, seen = dt.datetime(2024, 1, 2), {
+        "http://example.com": "example.com/", "http://example.com/a?b": "example.com/", "http://www.example.com/a": None,
+        "http://[2001:db8::1]:80/x": "[2001:db8::1]", "http://[2001:db8::2]/x": None}
+    rules = [(rule, "block", "x", dt.datetime(2024, 1, 1)) for rule in ("example.com/", "[2001:DB8::1]")]
+    captures = spark.createDataFrame([(url, at, 7) for url in seen], "url string, fetched_at timestamp, _best int")
+    got = url_filters.filter_urls(captures, spark.createDataFrame(
+        rules, "rule string, action string, category string, changed_at timestamp")).collect()
+    assert {r.url: r.rule for r in got} == seen
+    assert {r["_best"] for r in got} == {7}
+    assert url_filters.filter_urls(captures.limit(0), spark.createDataFrame(
+        [], "rule string, action string, category string, changed_at timestamp")).count() == 0
