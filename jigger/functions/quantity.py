@@ -38,8 +38,14 @@ NUMBER_WORDS = {"a": 1.0, "an": 1.0, "one": 1.0, "two": 2.0, "three": 3.0, "four
 # Single-character fractions.
 VULGAR_FRACTIONS = {"¼": 0.25, "½": 0.5, "¾": 0.75, "⅓": 1 / 3, "⅔": 2 / 3, "⅛": 0.125}
 
-_NUMBER = (r"^(\d+\s+\d+/\d+|\d+/\d+|\d+(?:\.\d+)?\s*-\s*\d+(?:\.\d+)?|\d+(?:\.\d+)?|["
-           + "".join(VULGAR_FRACTIONS) + r"]|" + "|".join(sorted(NUMBER_WORDS, key=len, reverse=True)) + r")(?=\s|$|[^\w])")
+_VULGAR = "[" + "".join(VULGAR_FRACTIONS) + "]"
+# A unit may follow a figure directly (50ml), but not a number word.
+_NUMBER = (r"^((?:\d+\s+\d+/\d+|\d+/\d+|\d+\s*" + _VULGAR + r"|\d+(?:\.\d+)?\s*[-–]\s*\d+(?:\.\d+)?|\d+(?:\.\d+)?|"
+           + _VULGAR + r")(?![\d/])|(?:" + "|".join(sorted(NUMBER_WORDS, key=len, reverse=True)) + r")(?!\w))")
+
+# What may stand before the number, and between the number and its unit.
+_LEAD = r"^(?:about|approx\.?|ca\.?|juice of|zest of|peel of)\s+"
+_SIZES = r"^(?:(?:large|medium|small|big|long|thin|thick|fresh|heaping|level|scant|generous)\s+)+"
 
 
 def unit_table(spark: SparkSession) -> DataFrame:
@@ -50,11 +56,12 @@ def unit_table(spark: SparkSession) -> DataFrame:
 
 
 def _to_number(token: Column) -> Column:
-    """Value of a number token: mixed fraction, fraction, range midpoint, decimal,
+    """Value of a number token: mixed fraction (1 1/2, 1½), fraction, range midpoint, decimal,
     single-character fraction or number word."""
     mixed = F.regexp_extract(token, r"^(\d+)\s+(\d+)/(\d+)$", 0) != ""
     frac = F.regexp_extract(token, r"^(\d+)/(\d+)$", 0) != ""
-    rng = F.regexp_extract(token, r"^(\d+(?:\.\d+)?)\s*-\s*(\d+(?:\.\d+)?)$", 0) != ""
+    rng = F.regexp_extract(token, r"^(\d+(?:\.\d+)?)\s*[-–]\s*(\d+(?:\.\d+)?)$", 0) != ""
+    joined = r"^(\d+)\s*(" + _VULGAR + ")$"
 
     def grp(pattern: str, i: int) -> Column:
         return F.regexp_extract(token, pattern, i).cast("double")
@@ -63,7 +70,8 @@ def _to_number(token: Column) -> Column:
     words = F.create_map(*[x for k, v in NUMBER_WORDS.items() for x in (F.lit(k), F.lit(v))])
     return (F.when(mixed, grp(r"^(\d+)\s", 1) + grp(r"\s(\d+)/", 1) / F.nullif(grp(r"/(\d+)$", 1), F.lit(0.0)))
             .when(frac, grp(r"^(\d+)/", 1) / F.nullif(grp(r"/(\d+)$", 1), F.lit(0.0)))
-            .when(rng, (grp(r"^(\d+(?:\.\d+)?)", 1) + grp(r"-\s*(\d+(?:\.\d+)?)$", 1)) / 2)
+            .when(rng, (grp(r"^(\d+(?:\.\d+)?)", 1) + grp(r"[-–]\s*(\d+(?:\.\d+)?)$", 1)) / 2)
+            .when(F.regexp_extract(token, joined, 0) != "", grp(joined, 1) + vulgar[F.regexp_extract(token, joined, 2)])
             .otherwise(F.coalesce(token.try_cast("double"), vulgar[token], words[token])))
 
 
@@ -72,8 +80,9 @@ def split_quantity(df: DataFrame, raw_col: str) -> DataFrame:
     volume) to ``df`` from the free-text column ``raw_col``."""
     spark = df.sparkSession
     s = F.lower(text.strip(F.regexp_replace(F.col(raw_col), r"\([^)]*\)", " ")))
-    parsed = df.withColumn("_s", s).withColumn("_tok", F.regexp_extract("_s", _NUMBER, 1))
-    parsed = parsed.withColumn("_rest", text.strip(F.expr("substring(_s, length(_tok) + 1)")))
+    parsed = df.withColumn("_s", F.regexp_replace(s, _LEAD, "")).withColumn("_tok", F.regexp_extract("_s", _NUMBER, 1))
+    rest = text.strip(F.expr("substring(_s, length(_tok) + 1)"))
+    parsed = parsed.withColumn("_rest", F.regexp_replace(rest, _SIZES, ""))
     parsed = parsed.withColumn("amount", F.when(F.col("_tok") != "", _to_number(F.col("_tok"))))
     parsed = parsed.withColumn("_word", F.regexp_extract("_rest", r"^(fl oz|[^\s.,;]+)", 1))
     units = unit_table(spark)

@@ -3,7 +3,7 @@
 New ids are a 63-bit hash of the natural key, so they are the same on every
 run, whatever the partitioning, and a rerun finds its earlier rows by name.
 A hash that lands on an id already in use, or on another new row's id, is
-replaced by a hash with the next seed; the import checks the result.
+replaced by hashes with further seeds until every id is used once.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jigger.session import save_table
+
 _POSITIVE = 0x7FFFFFFFFFFFFFFF
-_SEEDS = 2
+#: Hashes tried for a row before its key is taken to be repeated.
+_SEEDS = 32
 
 
 def _hash_id(seed: int, cols: list[str]) -> Column:
@@ -21,23 +24,26 @@ def _hash_id(seed: int, cols: list[str]) -> Column:
 
 def mint_ids(new_rows: DataFrame, key_cols: list[str], existing_ids: DataFrame, id_col: str = "id") -> DataFrame:
     """Give each new row an id derived from its key, unused by existing ids and
-    by the other new rows. ``existing_ids`` has one column, ``id``.
+    by the other new rows. ``existing_ids`` has one column, ``id``; ``new_rows``
+    has one row per key.
 
-    Only the id columns take part in the collision check, so the extra shuffle
-    moves eight bytes per row.
+    The rows are written with their first ids. Only the ids, eight bytes a row,
+    are then compared, and only rows whose id is used twice are hashed again, so
+    almost always one comparison is all.
     """
-    taken = existing_ids.select(F.col("id").alias("_cand"))
-    out = new_rows.withColumn(id_col, _hash_id(0, key_cols))
-    for seed in range(1, _SEEDS):
-        cand = out.select(F.col(id_col).alias("_cand"))
-        clashes = (taken.unionByName(cand)
-                   .groupBy("_cand").count().filter(F.col("count") > 1)
-                   .select(F.col("_cand").alias("_clash")))
-        out = (out.join(clashes, out[id_col] == clashes["_clash"], "left")
-               .withColumn(id_col, F.when(F.col("_clash").isNotNull(), _hash_id(seed, key_cols))
-                           .otherwise(F.col(id_col)))
-               .drop("_clash"))
-    return out
+    taken, settled, waiting = existing_ids.select(F.col("id").alias(id_col)), None, new_rows
+    for seed in range(_SEEDS):
+        tried = save_table(waiting.withColumn(id_col, _hash_id(seed, key_cols)), "new-ids")
+        uses = (taken.select(id_col, F.lit(0).alias("new")).unionByName(tried.select(id_col, F.lit(1).alias("new")))
+                .groupBy(id_col).agg(F.count(F.lit(1)).alias("uses"), F.sum("new").alias("new")))
+        clashes = save_table(uses.where("uses > 1 and new > 0").select(id_col), "new-ids")
+        if clashes.isEmpty():
+            return tried if settled is None else settled.unionByName(tried)
+        free = tried.join(clashes, id_col, "left_anti").select(*tried.columns)
+        settled = free if settled is None else settled.unionByName(free)
+        taken = taken.unionByName(free.select(id_col))
+        waiting = tried.join(clashes, id_col, "left_semi").select(*new_rows.columns)
+    raise ValueError(f"rows share an id after {_SEEDS} hashes; are there several with one key?")
 
 
 def add_missing(dim: DataFrame, candidates: DataFrame, name_col: str = "name",

@@ -263,6 +263,13 @@ def write_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def import_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import both feeds and show how many imported rows break each rule on required values
+    and ranges. They are counted while the tables are written, so no table is read again."""
+    _, store, version, _ = import_into_store(spark, tables_dir, schemas.SOURCES)
+    return store.violations(version)
+
+
 def _plan_both(spark: SparkSession, tables_dir: str) -> ImportPlan:
     return plan_import(read_feeds(spark, tables_dir, schemas.SOURCES), read_catalog(spark, tables_dir), schemas.SOURCES)
 

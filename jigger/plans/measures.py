@@ -31,10 +31,10 @@ def normalize_quantity_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def estimate_recipe_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per recipe, the estimated alcohol by volume of its measured ingredients.
 
-    Links with a volume (amount and a volume unit) count; an ingredient with no
-    alcohol content counts as alcohol-free volume, and contents outside 0 to
-    100 are ignored as invalid. abv is alcohol millilitres over total
-    millilitres, NULL when nothing is measured."""
+    Links with a volume (amount and a volume unit) count. Ingredients whose alcohol
+    content is missing or outside 0 to 100 are not known to be free of alcohol, so
+    their volume is left out: abv is alcohol_ml over known_ml, NULL when nothing is
+    known, and known_ml beside total_ml tells how much of the drink it speaks for."""
     ingredients = read_table(spark, tables_dir, "ingredient").select(
         F.col("id").alias("ingredient_id"),
         F.when(F.col("alcohol_content").between(0, 100), F.col("alcohol_content").cast("double"))
@@ -46,12 +46,14 @@ def estimate_recipe_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.count(F.lit(1)).alias("links"),
                       F.count("ml").alias("measured_links"),
                       F.sum("ml").alias("total_ml"),
-                      F.sum(F.col("ml") * F.coalesce("alcohol_content", F.lit(0.0)) / 100).alias("alcohol_ml")))
+                      F.sum(F.when(F.col("alcohol_content").isNotNull(), F.col("ml"))).alias("known_ml"),
+                      F.sum(F.col("ml") * F.col("alcohol_content") / 100).alias("alcohol_ml")))
     recipes = read_table(spark, tables_dir, "cocktail").select(F.col("id").alias("cocktail_id"), "name")
     return (recipes.join(per_recipe, "cocktail_id", "left")
             .select("cocktail_id", "name",
                     F.coalesce("links", F.lit(0)).cast("bigint").alias("links"),
                     F.coalesce("measured_links", F.lit(0)).cast("bigint").alias("measured_links"),
-                    F.round("total_ml", 3).alias("total_ml"), F.round("alcohol_ml", 3).alias("alcohol_ml"),
-                    F.when(F.col("total_ml") > 0, F.round(F.col("alcohol_ml") / F.col("total_ml") * 100, 3))
+                    F.round("total_ml", 3).alias("total_ml"), F.round("known_ml", 3).alias("known_ml"),
+                    F.round("alcohol_ml", 3).alias("alcohol_ml"),
+                    F.when(F.col("known_ml") > 0, F.round(F.col("alcohol_ml") / F.col("known_ml") * 100, 3))
                     .alias("abv")))

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jigger import schemas
-from jigger.session import new_work_dir
+from jigger.schemas import row_rules
+from jigger.session import new_work_dir, save_table
 from jigger.sources.tables import read_table
 
 
@@ -118,14 +119,16 @@ AUDIT_LENGTHS_SQL = "\nUNION ALL\n".join(
 
 def orphans(tables: dict[str, DataFrame]) -> DataFrame:
     """Per foreign key, rows whose non-NULL value matches no parent id, and the
-    distinct such values. Each key is one anti-join against the parent ids."""
+    distinct such values. Rows are counted per value before the anti-join against
+    the parent ids, so a value held by a third of all rows is one row there."""
     parts = []
     for table, col, parent in schemas.FOREIGN_KEYS:
         ids = tables[parent].select(F.col("id").alias("_pid")).distinct()
-        child = tables[table].select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
+        child = (tables[table].select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull())
+                 .groupBy("_v").agg(F.count(F.lit(1)).alias("n")))
         lost = child.join(ids, child["_v"] == ids["_pid"], "left_anti")
-        parts.append(lost.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                              F.count_distinct("_v").alias("orphan_values"))
+        parts.append(lost.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                              F.count(F.lit(1)).alias("orphan_values"))
                      .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                              "orphan_rows", "orphan_values"))
     return _union(parts)
@@ -143,11 +146,14 @@ AUDIT_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 
 
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per rule instance (40), with its violation count, zeros included."""
+    """One row per rule instance (40), with its violation count, zeros included.
+    All rules that look at single rows share one scan of their table."""
     tables = _tables(spark, tables_dir)
-    not_null = not_null_counts(tables).select(
-        F.lit("not_null").alias("rule"), "table_name", F.col("column_name").alias("columns"),
-        F.col("nulls").alias("violations"))
+    row_parts = [
+        tables[name].agg(F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(name).alias("table_name"),
+                                            F.lit(col).alias("columns"), F.count_if(broken).alias("violations"))
+                                   for rule, col, broken in rules]).alias("counts")).select(F.inline("counts"))
+        for name, rules in ((name, row_rules(name)) for name in tables) if rules]
     unique_parts = []
     for table, cols in schemas.UNIQUE_KEYS:
         df = tables[table].select(*cols).dropna(subset=list(cols))
@@ -155,17 +161,9 @@ def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations")))
         unique_parts.append(extra.select(F.lit("unique").alias("rule"), F.lit(table).alias("table_name"),
                                          F.lit(",".join(cols)).alias("columns"), "violations"))
-    range_parts = [
-        tables[t].agg(F.count_if(~F.col(c).between(lo, hi)).alias("violations"))
-        .select(F.lit("range").alias("rule"), F.lit(t).alias("table_name"), F.lit(c).alias("columns"), "violations")
-        for t, c, lo, hi in schemas.RANGES]
-    length_parts = [
-        tables[t].agg(F.count_if(F.length(F.rtrim(F.col(c), F.lit(" "))) > n).alias("violations"))
-        .select(F.lit("length").alias("rule"), F.lit(t).alias("table_name"), F.lit(c).alias("columns"), "violations")
-        for t, c, n in schemas.MAX_LENGTHS]
     fk = orphans(tables).select(F.lit("foreign_key").alias("rule"), "table_name",
                                 F.col("column_name").alias("columns"), F.col("orphan_rows").alias("violations"))
-    return _union([not_null] + unique_parts + range_parts + length_parts + [fk])
+    return _union(row_parts + unique_parts + [fk])
 
 
 AUDIT_REPORT_SQL = "\nUNION ALL\n".join(
@@ -195,9 +193,12 @@ def delete_candidates(tables: dict[str, DataFrame]) -> DataFrame:
 
 def delete_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delete unreferenced hand-entered recipes together with their links; the
-    remaining tables are stored under the shared folder and counted there."""
+    remaining tables are stored under the shared folder and counted there.
+
+    The ids to delete are written first: they are needed twice, and the join with the
+    links can then split a recipe that has a huge number of them."""
     tables = _tables(spark, tables_dir)
-    doomed = delete_candidates(tables)
+    doomed = save_table(delete_candidates(tables), "delete")
     cocktail, links = tables["cocktail"], tables["cocktail_ingredient"]
     kept_cocktail = cocktail.join(doomed, "id", "left_anti")
     kept_links = links.join(doomed.select(F.col("id").alias("cocktail_id")), "cocktail_id", "left_anti")

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from jigger.operators.graph import dense_index
 from jigger.plans.ratings_jobs import is_valid, latest_ratings
-from jigger.session import new_work_dir
+from jigger.session import new_work_dir, save_table
 from jigger.sources.tables import read_table
 
 # Users whose rated recipes fit in this many extra candidates share one
 # top-k call; heavier users get a call sized to their own maximum.
 _LIGHT_RATED = 64
+#: Strengths of regularization that are tried, strongest first.
+STRENGTHS = (1.0, 0.3, 0.1)
 
 
 def training_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,20 +41,41 @@ def active_users(spark: SparkSession, tables_dir: str, training: DataFrame, min_
     return counts.filter(F.col("rated") >= min_ratings).join(users, "user_id", "left_semi")
 
 
-def fit(training: DataFrame, rank: int = 8, reg: float = 1.0, iterations: int = 12, seed: int = 42):
+def _error(model: ALSModel, ratings: DataFrame) -> tuple[float, float]:
+    """Mean squared error on centred ratings, and how far chance may have moved it (its standard
+    error); a user or recipe unknown to the model counts as average."""
+    known = F.coalesce(F.nanvl("prediction", F.lit(0.0)), F.lit(0.0))
+    squared = (known - F.col("centred")) ** 2
+    mean, spread = model.transform(ratings).agg(F.avg(squared), F.stddev_samp(squared) / F.sqrt(F.count(squared))).head()
+    return (float("inf") if mean is None else mean), spread or 0.0
+
+
+def fit(training: DataFrame, rank: int = 8, strengths: tuple[float, ...] = STRENGTHS, iterations: int = 12, seed: int = 42):
     """Index ids and fit ALS on ratings centred on their mean.
 
+    How strongly the model is regularized is decided by a tenth of the ratings, predicted
+    by models trained without them: the strongest of ``strengths`` that is as good as the
+    best one, within a standard error. Noisy ratings need a strong one, which stays near
+    the mean; shared tastes a weak one.
+
     Centring keeps the factors small under strong regularization; the mean is
     one constant, so it does not change any user's ranking. Returns the model,
     the two index tables and the mean."""
     mean = float(training.agg(F.avg("rating")).head()[0])
     users = dense_index(training, "user_id", "u")
     items = dense_index(training, "cocktail_id", "i")
-    data = (training.join(users, "user_id").join(items, "cocktail_id")
-            .withColumn("centred", F.col("rating") - F.lit(mean)))
-    als = ALS(userCol="u", itemCol="i", ratingCol="centred", rank=rank, regParam=reg, maxIter=iterations,
+    data = save_table(training.join(users, "user_id").join(items, "cocktail_id")
+                      .select("u", "i", (F.col("rating") - F.lit(mean)).alias("centred")), "recommender")
+    als = ALS(userCol="u", itemCol="i", ratingCol="centred", rank=rank, maxIter=iterations,
               coldStartStrategy="nan", nonnegative=False, seed=seed)
-    return als.fit(data), users, items, mean
+    held = F.pmod(F.xxhash64("u", "i"), F.lit(10)) == 0
+    kept, test = data.filter(~held), data.filter(held)
+    best = strengths[0]
+    if len(strengths) > 1 and not kept.isEmpty():
+        errors = {reg: _error(als.copy({als.regParam: reg}).fit(kept), test) for reg in strengths}
+        bound = sum(min(errors.values()))
+        best = next(reg for reg in strengths if errors[reg][0] <= bound)
+    return als.copy({als.regParam: best}).fit(data), users, items, mean
 
 
 def _as_rating(centred, mean: float):

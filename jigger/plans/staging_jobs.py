@@ -478,9 +478,11 @@ SELECT ingredient, recipes, lines, CAST(dense_rank() OVER (ORDER BY recipes DESC
 
 
 def late_staging_lines(spark: SparkSession, tables_dir: str, delay_seconds: int = 3600) -> DataFrame:
-    """Per drink, lines that arrived more than ``delay_seconds`` after its first line."""
+    """Per drink, lines that arrived more than ``delay_seconds`` after its first line.
+
+    The first arrivals are written before the join, as for ``join_recipe_lines``."""
     lines = read_cocktail_db(spark, tables_dir, with_arrival=True).select("drink", "loaded_at")
-    first = lines.groupBy("drink").agg(F.min("loaded_at").alias("first_at"))
+    first = save_table(lines.groupBy("drink").agg(F.min("loaded_at").alias("first_at")), "arrivals")
     delay_us = F.unix_micros("loaded_at") - F.unix_micros("first_at")
     return (lines.join(first, "drink")
             .groupBy("drink").agg(

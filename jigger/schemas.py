@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SOURCE_COCKTAIL_DB = "the_cocktail_db"
@@ -200,3 +202,10 @@ FOREIGN_KEYS = (
     ("ratings", "cocktail_id", "cocktail"),
     ("cocktail_images", "cocktail_id", "cocktail"),
 )
+
+
+def row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, condition of a violation) for the rules that a single row can break."""
+    return ([("not_null", c, F.col(c).isNull()) for t, c in NOT_NULL if t == table]
+            + [("range", c, ~F.col(c).between(low, high)) for t, c, low, high in RANGES if t == table]
+            + [("length", c, F.length(F.rtrim(F.col(c), F.lit(" "))) > n) for t, c, n in MAX_LENGTHS if t == table])

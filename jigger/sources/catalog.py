@@ -19,7 +19,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,11 @@ LOG_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("violations", T.ArrayType(T.StructType([
+        T.StructField("rule", T.StringType()),
+        T.StructField("columns", T.StringType()),
+        T.StructField("violations", T.LongType()),
+    ]))),
 ])
 
 
@@ -129,17 +134,21 @@ class CatalogStore:
         With ``base``, the version that the tables were made from, nothing is
         published unless that is still the newest one.
 
+        Rows, and violations of the rules that a single row can break, are counted
+        while the tables are written and recorded with the version.
+
         Returns the version and the row count of each stored table. With
         ``check_counts`` the count read back from storage must equal the count
-        computed before writing, else nothing is published.
+        of rows handed to the writers, else nothing is published.
         """
         version = f"v{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
-        def write(name: str, df: DataFrame) -> int | None:
-            out = _conform(df, name)
-            n = out.count() if check_counts else None
-            out.write.mode("errorifexists").parquet(self.version_path(version, name))
-            return n
+        def write(name: str, df: DataFrame) -> tuple[int, list[tuple[str, str, int]]]:
+            rules, seen = schemas.row_rules(name), Observation()
+            counted = [F.count_if(broken).alias(f"rule_{i}") for i, (_, _, broken) in enumerate(rules)]
+            (_conform(df, name).observe(seen, F.count(F.lit(1)).alias("rows"), *counted)
+             .write.mode("errorifexists").parquet(self.version_path(version, name)))
+            return seen.get["rows"], [(rule, col, seen.get[f"rule_{i}"]) for i, (rule, col, _) in enumerate(rules)]
 
         # The tables are independent jobs: submitted together, a small table's
         # tasks fill executors a large table leaves idle. Nothing is published
@@ -147,16 +156,16 @@ class CatalogStore:
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             futures = {name: pool.submit(write, name, df) for name, df in tables.items()}
             results = {name: f.result() for name, f in futures.items()}
-        expected = {name: n for name, n in results.items() if n is not None}
-        counts = self._stored_counts(version, list(tables))
-        for name, n in expected.items():
-            if counts[name] != n:
-                raise RuntimeError(f"{name}: stored {counts[name]} rows, expected {n}")
+        counts = {name: n for name, (n, _) in results.items()}
+        if check_counts:
+            for name, n in self._stored_counts(version, list(tables)).items():
+                if counts[name] != n:
+                    raise RuntimeError(f"{name}: stored {n} rows, expected {counts[name]}")
         if base is not None and self.latest_version() != base:
             raise StaleCatalog(f"{self.root} was changed since version {base}")
         now = dt.datetime.now(dt.timezone.utc)
         record = self.spark.createDataFrame(
-            [(version, now, label, name, counts[name]) for name in tables], LOG_SCHEMA)
+            [(version, now, label, name, *results[name]) for name in tables], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         return version, counts
 
@@ -174,6 +183,11 @@ class CatalogStore:
         log = self._log()
         return log.filter(F.col("version") == version).select("table_name", "rows")
 
+    def violations(self, version: str) -> DataFrame:
+        """(rule, table_name, columns, violations) as counted when the version was written."""
+        recorded = self._log().filter(F.col("version") == version).select("table_name", F.inline("violations"))
+        return recorded.select("rule", "table_name", "columns", "violations")
+
     def row_counts(self, version: str) -> dict[str, int]:
         """Row count of each table of a version, as recorded."""
         return {r["table_name"]: r["rows"] for r in self.counts(version).collect()}

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from jigger import schemas
 from jigger.plans import imports
-from jigger.sources.catalog import read_catalog
-from tests.helpers import same_rows
+from jigger.sources.catalog import CatalogStore, read_catalog
+from tests.helpers import empty_catalog, same_rows
 from tests.oracle import duckdb_rows, spark_rows
 
 CASES = [
@@ -76,3 +76,21 @@ def test_trial_preview_follows_the_choice(spark, data_dir):
         assert 0 < touched <= 2 * limit + 1  # a recipe may be stored twice
     with pytest.raises(ValueError):
         imports.preview_import(spark, tables_dir, "both", -1)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_rules_counted_while_writing_equal_a_recount(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    _, store, version, counts = imports.import_into_store(spark, tables_dir, schemas.SOURCES)
+    stored = store.read(version).import_tables()
+    assert counts == {name: table.count() for name, table in stored.items()}
+    want = {(rule, name, col): table.filter(broken).count()
+            for name, table in stored.items() for rule, col, broken in schemas.row_rules(name)}
+    assert {(r.rule, r.table_name, r.columns): r.violations for r in store.violations(version).collect()} == want
+
+
+def test_an_empty_table_is_counted_while_writing(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path / "store"))
+    version, counts = store.publish(empty_catalog(spark).import_tables(), check_counts=True)
+    assert set(counts.values()) == {0}
+    assert {r.violations for r in store.violations(version).collect()} == {0}

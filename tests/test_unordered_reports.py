@@ -150,6 +150,22 @@ def test_recommendations_are_unrated_ranked_and_no_worse_than_the_mean(spark, sm
     assert rec.evaluate(spark, small_dir) <= baseline * 1.05
 
 
+def test_recommender_learns_the_tastes_of_groups(spark):
+    """Made-up ratings: four groups of users, each of which rates every recipe alike."""
+    liked = F.pmod(F.xxhash64(F.col("user_id") % 4, "cocktail_id"), F.lit(5)) + 1
+    pairs = spark.range(120).withColumnRenamed("id", "user_id").crossJoin(spark.range(80).withColumnRenamed("id", "cocktail_id"))
+    ratings = (pairs.where(F.pmod(F.xxhash64("user_id", "cocktail_id", F.lit(1)), F.lit(2)) == 0)
+               .select("user_id", "cocktail_id", liked.cast("int").alias("rating"),
+                       F.timestamp_seconds(F.pmod(F.xxhash64("cocktail_id", "user_id"), F.lit(10**8))).alias("created_at"),
+                       (F.col("user_id") * 80 + F.col("cocktail_id")).alias("id")))
+    fit_part, test_part = rec.held_out_split(ratings, ratings.select("user_id").distinct())
+    model, users, items, mean = rec.fit(fit_part)
+    scored = rec.predict(model, users, items, mean, test_part.select("user_id", "cocktail_id", "rating"))
+    error, baseline = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)),
+                                 F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2))).head()
+    assert error <= 0.8 * baseline
+
+
 def test_incremental_batches_equal_month_by_month_replay(spark, small_dir):
     from jigger.plans import incremental
     from jigger.sources.tables import read_cocktail_db
