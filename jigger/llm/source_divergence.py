@@ -50,9 +50,10 @@ class Sieve:
 
     def among(self, langs: pa.ChunkedArray, terms: pa.ChunkedArray) -> pa.Array:
         """For each term, whether its prefix may be among the names."""
-        start = {lang: zlib.crc32(lang.encode()) for lang in langs.unique().to_pylist()}
-        place = np.array([zlib.crc32(term[:self.size], start[lang]) for lang, term in
-                          zip(langs.to_pylist(), terms.to_pylist())], np.int64) & (len(self.bits) * 64 - 1)
+        coded = langs.combine_chunks().dictionary_encode()
+        start = np.array([zlib.crc32(lang.encode()) for lang in coded.dictionary.to_pylist()], np.int64)[coded.indices.to_numpy()]
+        prefixes = terms if self.size is None else pc.binary_slice(terms, 0, self.size)
+        place = np.fromiter(map(zlib.crc32, prefixes.to_pylist(), start.tolist()), np.int64, len(terms)) & (len(self.bits) * 64 - 1)
         return pa.array((self.bits[place >> 6] >> (place & 63).astype(np.uint64) & np.uint64(1)).astype(bool))
 
 
@@ -129,11 +130,17 @@ def _tally(documents: DataFrame, keys: list[str], size: int | None, known: Sieve
     return documents.select(*keys, "text").mapInArrow(run, f"{fields}, term binary, n long")
 
 
+def _added_up(tally: DataFrame, *keys: str) -> DataFrame:
+    """The sum of ``n`` for each key. Tasks have added up their own counts, so rows go straight to where their
+    term is put together; adding up once more before the shuffle would only cost time."""
+    return tally.repartition("lang", "term").groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
 def frequent_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(lang, term) of the terms in at least ``min_documents`` documents of a language, by prefix refinement."""
     size, known, complete = FIRST, None, None
     while True:
-        level = save_table(_tally(documents, ["lang"], size, known).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+        level = save_table(_added_up(_tally(documents, ["lang"], size, known), "lang", "term")
                            .where(F.col("n") >= min_documents).select("lang", "term"), "terms")
         done = level.where(F.octet_length("term") < size)
         complete = done if complete is None else complete.unionByName(done)
@@ -169,22 +176,24 @@ def _compare(terms: pa.Table, sources: pa.Table) -> pa.Table:
     totals = sources.column("total").to_numpy()
     pairs = np.zeros((len(names), len(names)), np.int64)
     out: list[tuple] = []
-    place = {name: i for i, name in enumerate(names)}
+    coded = terms.column("term").combine_chunks().dictionary_encode()
+    code = coded.indices.to_numpy()
+    order = np.argsort(code, kind="stable")
+    code, n = code[order], terms.column("n").to_numpy()[order]
+    column = pc.index_in(terms.column("source"), pa.array(names, pa.string())).to_numpy()[order]
     step = max(1, 2_000_000 // len(names))
-    for start in range(0, len(terms), step):
-        part = terms.slice(start, step)
-        used = part.column("used").combine_chunks()
-        row = pc.list_parent_indices(used).to_numpy()
-        column = np.array([place[s] for s in used.flatten().field("source").to_pylist()], np.int64)
+    for start in range(0, len(coded.dictionary), step):
+        part = coded.dictionary.slice(start, step)
+        own = slice(*np.searchsorted(code, (start, start + step)))
         counts = np.zeros((len(part), len(names)), np.int64)
-        counts[row, column] = used.flatten().field("n").to_numpy()
+        counts[code[own] - start, column[own]] = n[own]
         p = shares(counts, totals, n_terms)
         q = shares(counts.sum(axis=1), totals.sum(), n_terms)
         for i in range(len(names)):
             pairs[i] += _excess(p[:, i:i + 1], p).sum(axis=0)
         more = np.argwhere((counts > 0) & (p > q[:, None]))
         values = _excess(p, q[:, None])[more[:, 0], more[:, 1]]
-        items = part.column("term").to_pylist()
+        items = part.to_pylist()
         out += [(names[s], "term", items[t], v) for (t, s), v in zip(more.tolist(), values.tolist())]
     out += [(a, "pair", b.encode(), int(pairs[i, j])) for i, a in enumerate(names) for j, b in enumerate(names) if i != j]
     source, kind, item, value = zip(*out) if out else ((), (), (), ())
@@ -211,20 +220,16 @@ def audit(documents: DataFrame, min_documents: int = MIN_DOCUMENTS, top: int = T
     """
     documents = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     kept = save_table(frequent_terms(documents, min_documents), "terms")
-    # Tasks have added up their own counts, so rows can go straight to where their term is put together:
-    # one row per term, with as many entries as the language has sources.
-    counted = (_tally(documents, ["lang", "source"], None, sieve(kept, None)).repartition("lang", "term")
-               .groupBy("lang", "term", "source").agg(F.sum("n").alias("n")))
-    by_term = save_table(counted.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("used"))
+    counted = save_table(_added_up(_tally(documents, ["lang", "source"], None, sieve(kept, None)), "lang", "term", "source")
                          .join(kept, ["lang", "term"], "left_semi"), "terms")
 
-    used = by_term.select("lang", F.explode("used").alias("u")).groupBy("lang", "u.source").agg(F.sum("u.n").alias("total"))
+    used = counted.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     n_terms = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"))
     groups = save_table(documents.select("lang", "source").distinct().join(used, ["lang", "source"], "left")
                         .join(n_terms, "lang", "left").fillna(0, ["total", "n_terms"]), "terms")
     blocks = F.greatest(F.ceil(F.col("n_terms") / _BLOCK), F.lit(1)).cast("int")
     sized = n_terms.select("lang", blocks.alias("blocks"))
-    dealt = by_term.join(sized, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int")).drop("blocks")
+    dealt = counted.join(sized, "lang").withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int")).drop("blocks")
     facing = groups.where("n_terms > 0").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     scored = save_table(dealt.groupBy("lang", "block").cogroup(facing.groupBy("lang", "block"))
                         .applyInArrow(_compare, _SCORED), "terms")
