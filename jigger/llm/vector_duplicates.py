@@ -76,14 +76,30 @@ class ProductCode:
             self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) / np.sqrt(len(self.blocks)))
         sample = rng.standard_normal((400, width))
         sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-        sums = np.zeros((len(sample), 1))
-        for product in self.products(sample):
-            sums = (sums[:, :, None] + product[:, None, :]).reshape(len(sample), -1)
-            if sums.shape[1] > 20_000:  # the bound is a quantile, so a fixed share of combinations will do
-                sums = sums[:, rng.choice(sums.shape[1], 20_000, replace=False)]
-        self.bound = float(np.quantile(sums, 1 - min(0.5, PASSED / size ** len(self.blocks))))
+        self.bound = self._bound(self.products(sample), min(0.5, PASSED / size ** len(self.blocks)))
         self.signs = rng.standard_normal((width, SIGNS))
 
+    @staticmethod
+    def _bound(products: list[np.ndarray], share: float) -> float:
+        """The sum that ``share`` of all combinations exceed, over all rows.
+
+        Only the greatest sums matter, and each is made of a row's greatest partial sums, so no
+        more than these are kept at any step: there are more combinations than vectors.
+        """
+        combinations = int(np.prod([p.shape[1] for p in products], dtype=np.int64))
+        above = max(1, round(share * combinations * len(products[0])))
+        best = np.empty(0)
+        for row in zip(*products):
+            sums = np.zeros(1)
+            for product in row:
+                sums = (sums[:, None] + product).ravel()
+                if len(sums) > above:
+                    sums = np.partition(sums, -above)[-above:]
+            best = np.concatenate([best, sums])
+            if len(best) > above:
+                best = np.partition(best, -above)[-above:]
+        return float(best.min())
+
     def sketch(self, x: np.ndarray) -> np.ndarray:
         """The signs of each row's products with random directions, as two 64-bit integers."""
         return np.packbits(x @ self.signs > 0, axis=1).view(np.int64)

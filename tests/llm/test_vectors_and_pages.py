@@ -140,3 +140,19 @@ def test_url_rules_for_a_whole_host_and_for_ipv6(spark):
     assert {r["_best"] for r in got} == {7}
     assert url_filters.filter_urls(captures.limit(0), spark.createDataFrame(
         [], "rule string, action string, category string, changed_at timestamp")).count() == 0
+
+
+def test_filters_for_many_vectors_need_little_memory():
+    import tracemalloc
+
+    from jigger.llm.vector_duplicates import PASSED, ProductCode
+
+    tracemalloc.start()
+    code = ProductCode(64, 1_000_000, 0.3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    x = np.random.default_rng(1).standard_normal((2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    code.margin = 0.0
+    assert 0.5 * PASSED < len(code.decode(x)[0]) / len(x) < 2 * PASSED
