@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jigger.functions import text
 from jigger.functions.sql import fold_sql, strip_sql
+from jigger.session import save_table
 from jigger.sources.tables import read_table
 
 
@@ -162,35 +163,50 @@ JOIN l ON l.cocktail_id = c.id WHERE m.m = (SELECT count(*) FROM k)
 """
 
 
+#: Kinds of second ingredient that recipes and pantries are told apart by.
+_SECOND_KINDS = 256
+
+
 def recipes_from_pantry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pantry user, the number of recipes whose every linked ingredient they have.
 
-    No user is paired with every recipe. Each recipe is anchored on its
-    required ingredient held by the fewest users; only users holding a recipe's
-    anchor become candidates, and each candidate is checked against the user's
-    whole pantry with one array difference."""
+    No user is paired with every recipe. Recipes with the same ingredients are
+    counted first. Each such list is anchored on the two ingredients that the fewest
+    users hold, and meets only users who have the first and one of the second's
+    kind. The whole list is checked within that join, so pairs of a user and a
+    recipe are never written or shuffled, only counts per user."""
     pantry = _t(spark, tables_dir, "pantry")
     owned = (pantry.select("user_id", text.fold_key("ingredient").alias("key"))
              .filter(F.col("key").isNotNull()).distinct())
     recipe_ids = _t(spark, tables_dir, "cocktail").select(F.col("id").alias("cocktail_id")).distinct()
     ingredients = _t(spark, tables_dir, "ingredient").select(
         F.col("id").alias("ingredient_id"), text.fold(text.strip("name")).alias("key"))
-    required = (_t(spark, tables_dir, "cocktail_ingredient").select("cocktail_id", "ingredient_id")
-                .join(ingredients, "ingredient_id").join(recipe_ids, "cocktail_id", "left_semi")
-                .select("cocktail_id", "key").distinct())
+    # Spellings of one name count as one ingredient; one that nobody holds has no holders.
     holders = owned.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
-    recipes = (required.join(holders, "key", "left")
-               .groupBy("cocktail_id").agg(
-                   F.collect_set("key").alias("need"),
-                   F.min_by("key", F.struct(F.coalesce("holders", F.lit(0)), "key")).alias("anchor"),
-                   F.min(F.coalesce("holders", F.lit(0))).alias("fewest")))
-    recipes = recipes.filter(F.col("fewest") > 0)
-    have = owned.groupBy("user_id").agg(F.collect_set("key").alias("have"))
-    makeable = (owned.join(recipes, owned["key"] == recipes["anchor"])
-                .select("user_id", "cocktail_id", "need")
-                .join(have, "user_id")
+    items = (ingredients.groupBy("key").agg(F.min("ingredient_id").alias("id")).join(holders, "key", "left")
+             .select("key", F.struct(F.coalesce("holders", F.lit(0)).alias("holders"), "id").alias("item")))
+    items = save_table(items, "pantry")
+    recipes = (_t(spark, tables_dir, "cocktail_ingredient").select("cocktail_id", "ingredient_id")
+               .join(ingredients.join(items, "key").select("ingredient_id", "item"), "ingredient_id")
+               .join(recipe_ids, "cocktail_id", "left_semi")
+               .groupBy("cocktail_id").agg(F.sort_array(F.collect_set("item")).alias("need"))
+               .filter(F.col("need")[0]["holders"] > 0)
+               .groupBy(F.col("need")["id"].alias("need")).agg(F.count(F.lit(1)).alias("recipes")))
+    have = (owned.join(items, "key").groupBy("user_id")
+            .agg(F.sort_array(F.collect_set("item"))["id"].alias("have")))
+
+    def kind(item):
+        return F.pmod(F.xxhash64(item), F.lit(_SECOND_KINDS)).cast("int")
+
+    # A recipe of one ingredient has kind -1, which every holder of that ingredient is offered.
+    recipes = recipes.select("need", "recipes", F.col("need")[0].alias("anchor"),
+                             F.when(F.size("need") > 1, kind(F.get("need", F.lit(1)))).otherwise(-1).alias("second"))
+    offers = (have.select("user_id", "have", F.posexplode("have").alias("at", "anchor"))
+              .select("user_id", "have", "anchor", F.explode(F.array_distinct(F.concat(
+                  F.array(F.lit(-1)), F.transform(F.slice("have", F.col("at") + 2, F.size("have")), kind)))).alias("second")))
+    makeable = (offers.hint("merge").join(recipes, ["anchor", "second"])
                 .filter(F.size(F.array_except("need", "have")) == 0)
-                .groupBy("user_id").agg(F.count(F.lit(1)).alias("makeable")))
+                .groupBy("user_id").agg(F.sum("recipes").alias("makeable")))
     users = (pantry.groupBy("user_id").agg(
         F.count_distinct(text.fold_key("ingredient")).alias("pantry_items")))
     return (users.join(makeable, "user_id", "left")

@@ -45,3 +45,12 @@ def test_job_matches_sql(spark, data_dir, folder, name, job, sql):
     want = duckdb_rows(tables_dir, sql)
     assert len(got) == len(want), name
     assert same_rows(got, want), name
+
+
+def test_pantry_pairs_are_counted_where_they_are_found(spark, small_dir):
+    """Users and the recipes offered to them may outnumber both tables by far, so nothing may be joined by such pairs."""
+    steps = cr.recipes_from_pantry(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    meeting = next(i for i, line in enumerate(steps) if "array_except" in line and "Join" in line)
+    above = [line for i, line in enumerate(steps[:meeting]) if depth(line) < depth(steps[meeting])]
+    assert sum("Join" in line for line in above) == 1 and any("sum(recipes" in line for line in above)
