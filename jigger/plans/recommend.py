@@ -8,6 +8,8 @@ is saved under the shared folder for reuse.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,8 @@ from jigger.plans.ratings_jobs import is_valid, latest_ratings
 from jigger.session import new_work_dir, save_table
 from jigger.sources.tables import read_table
 
-# Users whose rated recipes fit in this many extra candidates share one
-# top-k call; heavier users get a call sized to their own maximum.
-_LIGHT_RATED = 64
+#: Users and recipes that one task compares, about, and the fewest groups of users.
+_TASK_USERS, _TASK_ITEMS, _LEAST_GROUPS = 100_000, 1_000_000, 12
 #: Strengths of regularization that are tried, strongest first.
 STRENGTHS = (1.0, 0.3, 0.1)
 
@@ -118,6 +119,78 @@ def evaluate(spark: SparkSession, tables_dir: str) -> float:
     return float(row["rmse"])
 
 
+def _matrix(table: pa.Table) -> np.ndarray:
+    features = table.column("features").combine_chunks()
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+
+
+def _best_of_part(k: int):
+    """The ``k`` best unrated items of a part for each user of a group.
+
+    Items come by falling length of their factors. No later item can score more than its
+    length times the user's, so a user is done once that is below their k-th best score."""
+    def best(users: pa.Table, items: pa.Table) -> pa.Table:
+        found = []
+        if users.num_rows and items.num_rows:
+            y = _matrix(items)
+            lengths = np.linalg.norm(y, axis=1)
+            order = np.argsort(-lengths, kind="stable")
+            y, lengths, ids = y[order], lengths[order], items.column("i").to_numpy()[order]
+            by_id = np.argsort(ids)
+            sorted_ids = ids[by_id]
+            for start in range(0, users.num_rows, 1000):
+                part = users.slice(start, 1000)
+                x, lists = _matrix(part), part.column("rated").combine_chunks()
+                reach = np.linalg.norm(x, axis=1) * (1 + 1e-5)
+                rated = lists.flatten().to_numpy()
+                row = np.repeat(np.arange(len(x)), lists.value_lengths().to_numpy())
+                at = np.minimum(np.searchsorted(sorted_ids, rated), len(ids) - 1)
+                here = sorted_ids[at] == rated
+                at, row = by_id[at[here]], row[here]
+                scores, picks = np.full((len(x), k), -np.inf, np.float32), np.full((len(x), k), -1)
+                left, first, width = np.arange(len(x)), 0, 1024
+                while first < len(y) and len(left):
+                    last = first + width
+                    new = x[left] @ y[first:last].T
+                    place = np.full(len(x), -1)
+                    place[left] = np.arange(len(left))
+                    hit = (at >= first) & (at < last) & (place[row] >= 0)
+                    new[place[row[hit]], at[hit] - first] = -np.inf
+                    both = np.hstack([scores[left], new])
+                    top = np.argpartition(-both, k - 1, axis=1)[:, :k]
+                    numbers = np.hstack([picks[left], np.broadcast_to(np.arange(first, first + new.shape[1]), new.shape)])
+                    scores[left], picks[left] = np.take_along_axis(both, top, 1), np.take_along_axis(numbers, top, 1)
+                    first = last
+                    if first < len(y):
+                        left = left[reach[left] * lengths[first] >= scores[left].min(axis=1)]
+                user, rank = np.nonzero(scores > -np.inf)
+                found.append(pa.table({"u": part.column("u").to_numpy()[user], "i": ids[picks[user, rank]],
+                                       "score": scores[user, rank]}))
+        schema = pa.schema([("u", pa.int32()), ("i", pa.int32()), ("score", pa.float32())])
+        return pa.concat_tables(found).cast(schema) if found else schema.empty_table()
+    return best
+
+
+def best_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
+    """(u, i, score): at least the ``k`` items with the highest scores for each user of ``rated``
+    (u, rated: the items they have rated), without these.
+
+    Groups of users meet parts of the items, and each meeting returns ``k`` items per user,
+    however many the user has rated."""
+    groups = max(_LEAST_GROUPS, -(-rated.count() // _TASK_USERS))
+    parts = -(-model.itemFactors.count() // _TASK_ITEMS)
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
+
+    users = (model.userFactors.withColumnRenamed("id", "u").join(rated, "u")
+             .select("u", "features", "rated", (F.col("u") % groups).alias("group"), every(parts).alias("part")))
+    items = model.itemFactors.select(F.col("id").alias("i"), "features", every(groups).alias("group"),
+                                     (F.col("id") % max(parts, 1)).alias("part"))
+    return (users.groupBy("group", "part").cogroup(items.groupBy("group", "part"))
+            .applyInArrow(_best_of_part(k), "u int, i int, score float"))
+
+
 def recommend_cocktails(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Ten recipes per active user, ranked by predicted rating, among existing
     recipes the user has not rated validly."""
@@ -125,19 +198,9 @@ def recommend_cocktails(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     active = active_users(spark, tables_dir, training)
     model, users, items, mean = fit(training)
     model.write().overwrite().save(new_work_dir(spark, "recommender") + "/model")
-    indexed = active.join(users, "user_id")
-    heavy_max = indexed.filter(F.col("rated") > _LIGHT_RATED).agg(F.max("rated")).head()[0]
-    tiers = [(indexed.filter(F.col("rated") <= _LIGHT_RATED), k + _LIGHT_RATED)]
-    if heavy_max is not None:
-        tiers.append((indexed.filter(F.col("rated") > _LIGHT_RATED), k + int(heavy_max)))
-    picks = None
-    for subset, n in tiers:
-        recs = (model.recommendForUserSubset(subset.select("u"), n)
-                .select("u", F.explode("recommendations").alias("r"))
-                .select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score")))
-        picks = recs if picks is None else picks.unionByName(recs)
-    named = picks.join(users, "u").join(items, "i")
-    unrated = named.join(training.select("user_id", "cocktail_id"), ["user_id", "cocktail_id"], "left_anti")
+    rated = (training.join(active.select("user_id"), "user_id", "left_semi").join(users, "user_id").join(items, "cocktail_id")
+             .groupBy("u").agg(F.collect_set("i").alias("rated")))
+    unrated = best_unrated(model, rated, k).join(users, "u").join(items, "i")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("cocktail_id"))
     return (unrated.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
