@@ -121,27 +121,29 @@ def evaluate(spark: SparkSession, tables_dir: str) -> float:
 
 def _matrix(table: pa.Table) -> np.ndarray:
     features = table.column("features").combine_chunks()
-    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1).astype(np.float64)
 
 
 def _best_of_part(k: int):
     """The ``k`` best unrated items of a part for each user of a group.
 
     Items come by falling length of their factors. No later item can score more than its
-    length times the user's, so a user is done once that is below their k-th best score."""
+    length times the user's, so a user is done once that is below their k-th best score.
+    Recipes rated alike have equal factors; of those, the smallest ids are taken."""
     def best(users: pa.Table, items: pa.Table) -> pa.Table:
         found = []
         if users.num_rows and items.num_rows:
             y = _matrix(items)
             lengths = np.linalg.norm(y, axis=1)
-            order = np.argsort(-lengths, kind="stable")
+            order = np.lexsort((items.column("cocktail_id").to_numpy(), -lengths.astype(np.float32)))
             y, lengths, ids = y[order], lengths[order], items.column("i").to_numpy()[order]
+            recipes = items.column("cocktail_id").to_numpy()[order]
             by_id = np.argsort(ids)
             sorted_ids = ids[by_id]
             for start in range(0, users.num_rows, 1000):
                 part = users.slice(start, 1000)
                 x, lists = _matrix(part), part.column("rated").combine_chunks()
-                reach = np.linalg.norm(x, axis=1) * (1 + 1e-5)
+                reach = np.linalg.norm(x, axis=1) * (1 + 1e-5)  # more than rounding can add
                 rated = lists.flatten().to_numpy()
                 row = np.repeat(np.arange(len(x)), lists.value_lengths().to_numpy())
                 at = np.minimum(np.searchsorted(sorted_ids, rated), len(ids) - 1)
@@ -151,29 +153,32 @@ def _best_of_part(k: int):
                 left, first, width = np.arange(len(x)), 0, 1024
                 while first < len(y) and len(left):
                     last = first + width
-                    new = x[left] @ y[first:last].T
+                    new = (x[left] @ y[first:last].T).astype(np.float32)
                     place = np.full(len(x), -1)
                     place[left] = np.arange(len(left))
                     hit = (at >= first) & (at < last) & (place[row] >= 0)
                     new[place[row[hit]], at[hit] - first] = -np.inf
                     both = np.hstack([scores[left], new])
-                    top = np.argpartition(-both, k - 1, axis=1)[:, :k]
+                    least = -np.partition(-both, k - 1, axis=1)[:, k - 1:k]
+                    more, even = both > least, both == least
+                    even &= np.cumsum(even, axis=1) <= k - more.sum(axis=1, keepdims=True)
+                    top = np.nonzero(more | even)[1].reshape(-1, k)
                     numbers = np.hstack([picks[left], np.broadcast_to(np.arange(first, first + new.shape[1]), new.shape)])
                     scores[left], picks[left] = np.take_along_axis(both, top, 1), np.take_along_axis(numbers, top, 1)
                     first = last
                     if first < len(y):
                         left = left[reach[left] * lengths[first] >= scores[left].min(axis=1)]
                 user, rank = np.nonzero(scores > -np.inf)
-                found.append(pa.table({"u": part.column("u").to_numpy()[user], "i": ids[picks[user, rank]],
+                found.append(pa.table({"u": part.column("u").to_numpy()[user], "cocktail_id": recipes[picks[user, rank]],
                                        "score": scores[user, rank]}))
-        schema = pa.schema([("u", pa.int32()), ("i", pa.int32()), ("score", pa.float32())])
+        schema = pa.schema([("u", pa.int32()), ("cocktail_id", pa.int64()), ("score", pa.float32())])
         return pa.concat_tables(found).cast(schema) if found else schema.empty_table()
     return best
 
 
-def best_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
-    """(u, i, score): at least the ``k`` items with the highest scores for each user of ``rated``
-    (u, rated: the items they have rated), without these.
+def best_unrated(model: ALSModel, recipes: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+    """(u, cocktail_id, score): at least the ``k`` recipes with the highest scores for each user of
+    ``rated`` (u, rated: the indexes they have rated), without these. ``recipes`` has i and cocktail_id.
 
     Groups of users meet parts of the items, and each meeting returns ``k`` items per user,
     however many the user has rated."""
@@ -185,10 +190,10 @@ def best_unrated(model: ALSModel, rated: DataFrame, k: int) -> DataFrame:
 
     users = (model.userFactors.withColumnRenamed("id", "u").join(rated, "u")
              .select("u", "features", "rated", (F.col("u") % groups).alias("group"), every(parts).alias("part")))
-    items = model.itemFactors.select(F.col("id").alias("i"), "features", every(groups).alias("group"),
-                                     (F.col("id") % max(parts, 1)).alias("part"))
+    items = model.itemFactors.withColumnRenamed("id", "i").join(recipes, "i").select(
+        "i", "cocktail_id", "features", every(groups).alias("group"), (F.col("i") % max(parts, 1)).alias("part"))
     return (users.groupBy("group", "part").cogroup(items.groupBy("group", "part"))
-            .applyInArrow(_best_of_part(k), "u int, i int, score float"))
+            .applyInArrow(_best_of_part(k), "u int, cocktail_id long, score float"))
 
 
 def recommend_cocktails(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -200,7 +205,7 @@ def recommend_cocktails(spark: SparkSession, tables_dir: str, k: int = 10) -> Da
     model.write().overwrite().save(new_work_dir(spark, "recommender") + "/model")
     rated = (training.join(active.select("user_id"), "user_id", "left_semi").join(users, "user_id").join(items, "cocktail_id")
              .groupBy("u").agg(F.collect_set("i").alias("rated")))
-    unrated = best_unrated(model, rated, k).join(users, "u").join(items, "i")
+    unrated = best_unrated(model, items, rated, k).join(users, "u")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("cocktail_id"))
     return (unrated.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)

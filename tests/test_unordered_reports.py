@@ -233,12 +233,15 @@ def test_best_unrated_items_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(rec, "_TASK_ITEMS", 1500)
     rng = np.random.default_rng(3)
     users, items = rng.standard_normal((40, 4)).astype("f4"), (rng.standard_normal((4000, 4)) * rng.random((4000, 1))).astype("f4")
+    items[2000:] = items[:2000]  # equal scores: the smaller id comes first
     frame = lambda m: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(m)], "id int, features array<float>")
     rated = {u: np.argsort(-(items @ users[u]))[:u * 20:2].tolist() + [9999] for u in range(40)}
     found = rec.best_unrated(SimpleNamespace(userFactors=frame(users), itemFactors=frame(items)),
+                             spark.range(4000).selectExpr("int(id) i", "5000 - id cocktail_id"),
                              spark.createDataFrame(list(rated.items()), "u int, rated array<int>"), 5).collect()
     assert len(found) <= 40 * 3 * 5  # per user and part, whatever the user has rated
     for u in range(40):
-        best = sorted(((r.score, r.i) for r in found if r.u == u), reverse=True)[:5]
-        want = [i for i in np.argsort(-(items @ users[u])).tolist() if i not in set(rated[u])][:5]
-        assert [i for _, i in best] == want
+        best = sorted((-r.score, r.cocktail_id) for r in found if r.u == u)[:5]
+        scores = (items.astype("f8") @ users[u].astype("f8")).astype("f4")
+        want = sorted((-float(scores[i]), 5000 - i) for i in range(4000) if i not in set(rated[u]))[:5]
+        assert best == want
