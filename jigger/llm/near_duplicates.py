@@ -24,13 +24,12 @@ from functools import reduce
 from operator import add
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jigger.llm.texts import U64, distinct_texts, mix64, text_key, unpack
+from jigger.llm.texts import U64, distinct_texts, mix64, small_parts, text_key, unpack
 from jigger.operators.graph import connected_components
 from jigger.session import save_table
 
@@ -39,7 +38,7 @@ LEADER_ROUNDS = 3
 #: 64-bit words of a parity bitmap.
 PARITY_WORDS = 16
 #: Elements whose permutations are held in memory at once.
-CHUNK = 400_000
+CHUNK = 50_000
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -117,7 +116,7 @@ def _may_link(percent: int) -> Column:
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+            for part in small_parts(batch, batch.column("n_bytes")):
                 sets = [shingle_set(t, words) for t in unpack(part.column("n_bytes"), part.column("packed"))]
                 full = [i for i, s in enumerate(sets) if len(s)]
                 keys: list = [None] * len(sets)
@@ -133,14 +132,16 @@ def _signatures(words: int):
 
 
 def _with_sets(frame: DataFrame, words: int) -> DataFrame:
-    """Replace the text of (key, other, n_bytes, packed) by its shingle set as bytes."""
+    """Replace the text of (key, other, n_bytes, packed) by its shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                made = [shingle_set(t, words).tobytes() for t in unpack(part.column(2), part.column(3))]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(made, pa.binary())],
-                                                 ["key", "other", "shingles"])
-    return frame.mapInArrow(run, "key binary, other binary, shingles binary")
+            for part in small_parts(batch, batch.column("n_bytes")):
+                sets = [shingle_set(t, words).view(np.int64) for t in unpack(part.column(2), part.column(3))]
+                ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))],
+                    ["key", "other", "shingles"])
+    return frame.mapInArrow(run, "key binary, other binary, shingles array<long>")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -151,16 +152,10 @@ def _linked(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     members = _with_sets(texts.join(pairs.withColumnRenamed("key", "text_key"), "text_key")
                          .select("text_key", "other", "n_bytes", "packed"), words)
 
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            a, b = np.frombuffer(a, U64), np.frombuffer(b, U64)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * shared >= percent * (len(a) + len(b) - shared))
-        return pd.Series(out, dtype=bool)
-
-    return (members.join(leaders, "other").where(alike("shingles", "theirs"))
+    # Compared by Spark itself: batches of pairs of sets would fill a Python worker's memory.
+    both = F.size(F.array_intersect("shingles", "theirs")).cast("long")
+    alike = both * (100 + percent) >= (F.size("shingles").cast("long") + F.size("theirs")) * percent
+    return (members.join(leaders, "other").where(alike)
             .select(F.col("key").alias("a"), F.col("other").alias("b")))
 
 

@@ -3,12 +3,15 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jigger.llm import line_duplicates, mixing, near_duplicates, packing, repeated_passages, toxicity
+from jigger.llm.texts import small_parts
 
 WORDS = [a + b for a in "ba ce di fo gu ha".split() for b in "rn lt mp st nk".split()]
 
@@ -80,6 +83,24 @@ def test_superminhash_estimates_similarity():
     assert abs((one == two).mean() - 1 / 3) < 0.05
 
 
+def test_signatures_of_many_short_texts_need_little_memory():
+    rng = np.random.default_rng(6)
+    sets = [rng.integers(0, 2**64, 100, np.uint64) for _ in range(4000)]
+    tracemalloc.start()
+    near_duplicates.superminhash(sets, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+
+
+def test_texts_are_unpacked_in_small_parts():
+    sizes = pa.array([3_000_000, 2_000_000, 9_000_000] + [1] * 1200)
+    batch = pa.RecordBatch.from_arrays([sizes], ["n_bytes"])
+    parts = [p.column(0).to_pylist() for p in small_parts(batch, sizes)]
+    assert sum(parts, []) == sizes.to_pylist()
+    assert [len(p) for p in parts] == [1, 1, 1, 500, 500, 200]
+
+
 def test_repeated_passages_match_brute_force(docs, rows):
     texts = {t for _, t, _ in rows if t is not None}
     spans = Counter(t.encode()[i:i + 200] for _, t, _ in rows if t for i in range(len(t.encode()) - 199))
