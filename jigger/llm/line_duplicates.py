@@ -13,7 +13,9 @@ side; no pairs are formed, however common a line is.
 
 Exact copies are merged first. A line can only have a near copy if it shares its first or
 second half with another line, which four keys per line tell, so most lines never emit
-their other keys. Everything here is DataFrame operations.
+their other keys. The rest are narrowed down once more: only stretches of a line around
+which another line agrees emit a key for each of their places. Everything here is DataFrame
+operations.
 """
 
 from __future__ import annotations
@@ -55,23 +57,48 @@ def _halves(words: Column, n: Column) -> Column:
     return F.array(*keys)
 
 
-def _gap_keys(words: Column, n: Column) -> Column:
-    """(before, after) for each gap between two words and for each word left out."""
-    # Eight bytes per word; the top bit is set so that every hash has all its digits.
-    digits = F.transform(words, lambda w: F.hex(F.xxhash64(w).bitwiseOR(F.lit(-2**63))))
-    made = F.struct(F.unhex(F.array_join(digits, "")).alias("codes"))
+def _codes(words: Column) -> Column:
+    """Eight bytes per word; the top bit is set so that every hash has all its digits."""
+    return F.unhex(F.array_join(F.transform(words, lambda w: F.hex(F.xxhash64(w).bitwiseOR(F.lit(-2**63)))), ""))
 
-    def keys(m):
-        before = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(F.substring(m["codes"], F.lit(1), 8 * i)))
-        after = F.transform(F.sequence(F.lit(0), n), lambda i: F.xxhash64(F.substring(m["codes"], 8 * i + 1, 8 * (n - i))))
-        return F.struct(before.alias("before"), after.alias("after"))
 
-    def zipped(m):
-        return F.concat(F.arrays_zip(m["before"], m["after"]),
-                        F.arrays_zip(F.slice(m["before"], F.lit(1), n).alias("before"),
-                                     F.slice(m["after"], F.lit(2), n).alias("after")))
+def _before(codes: Column, place: Column) -> Column:
+    return F.xxhash64(F.substring(codes, F.lit(1), 8 * place))
 
-    return F.flatten(F.transform(F.transform(F.array(made), keys), zipped))
+
+def _after(codes: Column, place: Column) -> Column:
+    return F.xxhash64(F.substring(codes, 8 * place + 1, F.octet_length(codes)))
+
+
+def _width(size: Column) -> Column:
+    """Places per stretch of a line, such that stretches and places in one are about as many."""
+    return F.ceil(F.sqrt(size + 1)).cast("int")
+
+
+def _stretches(words: Column, n: Column) -> Column:
+    """(left_out, start, key) for each stretch of places; ``key`` hashes the words around the stretch.
+
+    ``left_out`` is 0 for the gaps between words and 1 for words left out. Lines that agree
+    around a place also agree around the stretch that holds it."""
+    def cut(codes: Column, left_out: int) -> Column:
+        size = n - left_out
+        return F.transform(F.sequence(F.lit(0), size, _width(size)), lambda start: F.struct(
+            F.lit(left_out).alias("left_out"), start.alias("start"),
+            F.xxhash64(size, start, _before(codes, start),
+                       _after(codes, F.least(start + _width(size) - 1, size) + left_out)).alias("key")))
+
+    return F.flatten(F.transform(F.array(_codes(words)), lambda codes: F.concat(cut(codes, 0), cut(codes, 1))))
+
+
+def _place_keys(words: Column, n: Column, stretches: Column) -> Column:
+    """(before, after) for each place in the given stretches of a line."""
+    def places(codes: Column, s: Column) -> Column:
+        size = n - s["left_out"]
+        return F.transform(F.sequence(s["start"], F.least(s["start"] + _width(size) - 1, size)), lambda i: F.struct(
+            _before(codes, i).alias("before"), _after(codes, i + s["left_out"]).alias("after")))
+
+    return F.flatten(F.flatten(F.transform(F.array(_codes(words)), lambda codes: F.transform(
+        stretches, lambda s: places(codes, s)))))
 
 
 def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -94,14 +121,21 @@ def _earlier_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     split = (documents.join(names, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("t")))
              .select(F.split("text", "\n").alias("all"), "wanted"))
     split = split.select(F.explode(F.transform("wanted", lambda w: F.struct(
-        w["line"].alias("line"), w["rank"].alias("rank"), _words(F.get(F.col("all"), w["number"])).alias("words"))))
-        .alias("w")).select("w.*").dropDuplicates(["line"])
-    split = save_table(split, _PURPOSE)
-    keys = split.select("rank", F.explode(_gap_keys(F.col("words"), F.size("words"))).alias("key")).select("rank", "key.*")
+        w["rank"].alias("rank"), _words(F.get(F.col("all"), w["number"])).alias("words"))))
+        .alias("w")).select("w.rank", "w.words")
+    split = save_table(split, _PURPOSE)  # repeated rows give a line several times, always with its one rank
+    n = F.size("words")
+    stretches = split.select("rank", F.inline(_stretches(F.col("words"), n)))
+    shared = save_table(stretches.groupBy("key").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+                        .where("low < high").select("key"), _PURPOSE)
+    open_lines = save_table(stretches.join(shared, "key").groupBy("rank").agg(
+        F.collect_set(F.struct("left_out", "start")).alias("stretches")), _PURPOSE)
+    keys = save_table(split.join(open_lines, "rank").select(
+        "rank", F.inline(_place_keys(F.col("words"), n, F.col("stretches")))), _PURPOSE)
     first = save_table(keys.groupBy("before", "after").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
                        .where("first < last").drop("last"), _PURPOSE)
     found = keys.join(first, ["before", "after"]).where("first < rank").select("rank").distinct()
-    return split.select("rank", "line").join(found, "rank").select("line")
+    return wanted.select("rank", "line").join(found, "rank").select("line")
 
 
 def remove_duplicate_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from jigger.llm import line_duplicates, mixing, near_duplicates, packing, repeated_passages, toxicity
 from jigger.llm.texts import small_parts
@@ -153,6 +154,14 @@ def test_lines_with_recurring_words_match_brute_force(spark):
     assert got.first().text.split("\n") == kept
 
 
+def test_long_lines_are_narrowed_down_before_each_place_gets_a_key(spark):
+    line = spark.createDataFrame([([str(i) for i in range(99)],)], "words array<string>")
+    words, n = F.col("words"), F.size("words")
+    assert line.select(F.inline(line_duplicates._stretches(words, n))).count() == 20
+    one = F.array(F.struct(F.lit(1).alias("left_out"), F.lit(90).alias("start")))
+    assert line.select(F.inline(line_duplicates._place_keys(words, n, one))).count() == 9
+
+
 def test_mixture_meets_targets_and_is_stable(docs, rows):
     got = mixing.copy_counts(docs).collect()
     assert len(got) == len(rows) and all(r.taken <= 3 * r.size for r in got)
