@@ -35,6 +35,8 @@ UNIT = 1_000_000_000
 _LEAST_BITS, _MOST_BITS = 16, 27
 #: Counts that a task holds before it adds them up or hands them on, and bytes of text that it counts at once.
 _HELD, _CHUNK = 500_000, 1_000_000
+#: Counts that are named and handed on at once.
+_SENT = 20_000
 #: Terms whose shares are compared in one task.
 _BLOCK = 20_000
 #: ASCII letters in lower case and all bytes of other characters; everything else separates terms.
@@ -68,6 +70,14 @@ def sieve(names: DataFrame, size: int | None) -> Sieve:
     return Sieve(out.view(np.uint64), size)
 
 
+def _letters(texts: pa.Array) -> pa.Array:
+    """``texts`` in lower case, with a space for each byte that separates terms."""
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, np.int32)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    letters = data[int(ends[0]):int(ends[-1])].to_pybytes().translate(_LETTERS) if data else b""
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(letters)])
+
+
 def _count(texts: pa.Array, groups: np.ndarray, size: int | None, least: int) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """(group, term, n) for the terms of some texts, each text being of one of the numbered ``groups``.
 
@@ -90,44 +100,52 @@ def _count(texts: pa.Array, groups: np.ndarray, size: int | None, least: int) ->
     return group, terms.take(pa.array(code)), n
 
 
+def _add(tables: list[pa.Table]) -> pa.Table:
+    return (pa.concat_tables(tables).group_by(["group", "term"], use_threads=False).aggregate([("n", "sum")])
+            .rename_columns(["group", "term", "n"]))
+
+
+def _name(counts: pa.Table, keys: list[str], groups: list[tuple[str, ...]], known: Sieve | None) -> Iterator[pa.RecordBatch]:
+    """``counts`` with the keys of their numbered groups, a few at a time, without terms that ``known`` rules out."""
+    columns = [pa.array(column, pa.string()) for column in zip(*groups)]
+    for start in range(0, len(counts), _SENT):
+        part = counts.slice(start, _SENT).combine_chunks()
+        own = part.column("group").combine_chunks()
+        part = pa.table([*[c.take(own) for c in columns], part.column("term"), part.column("n")], [*keys, "term", "n"])
+        if known is not None:
+            part = part.filter(known.among(part.column("lang"), part.column("term")))
+        yield from part.combine_chunks().to_batches()
+
+
+def count_batches(batches: Iterator[pa.RecordBatch], keys: list[str], size: int | None, known: Sieve | None) -> Iterator[pa.RecordBatch]:
+    """(*keys, term, n) for batches of (*keys, text). Until they are handed on, counts hold a number for their
+    keys, and texts are prepared in small parts, so a task needs little memory besides its counts."""
+    least = known.size if size and known is not None else 1
+    held: list[pa.Table] = []
+    numbers: dict[tuple[str, ...], int] = {}
+    for batch in batches:
+        rows = zip(*[c.to_pylist() for c in batch.columns[:len(keys)]])
+        groups = np.array([numbers.setdefault(row, len(numbers)) for row in rows], np.int64)
+        texts = batch.column(len(keys))
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // _CHUNK)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts, cuts[1:]):
+            own, terms, n = _count(_letters(texts.slice(a, b - a)), groups[a:b], size, least)
+            held.append(pa.table({"group": own.astype(np.int32), "term": terms, "n": n}))
+        if sum(map(len, held)) > _HELD:
+            held = [_add(held)]
+            if len(held[0]) > _HELD // 2:
+                yield from _name(held.pop(), keys, list(numbers), known)
+    if held:
+        yield from _name(_add(held), keys, list(numbers), known)
+
+
 def _tally(documents: DataFrame, keys: list[str], size: int | None, known: Sieve | None) -> DataFrame:
     """(*keys, term, n): the counts of ``_count`` for each task's documents, still to be added up."""
     shared = documents.sparkSession.sparkContext.broadcast(known)
-    names = [*keys, "term", "n"]
-
-    def added(tables: list[pa.Table]) -> pa.Table:
-        return pa.concat_tables(tables).group_by([*keys, "term"]).aggregate([("n", "sum")]).rename_columns(names)
-
-    def sifted(table: pa.Table) -> list[pa.RecordBatch]:
-        if shared.value is not None:
-            table = table.filter(shared.value.among(table.column("lang"), table.column("term")))
-        return table.combine_chunks().to_batches(max_chunksize=50_000)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = shared.value.size if size and shared.value is not None else 1
-        held: list[pa.Table] = []
-        for batch in batches:
-            texts = batch.column(len(keys))
-            _, ends, data = texts.buffers()
-            letters = pa.py_buffer(data.to_pybytes().translate(_LETTERS) if data else b"")
-            texts = pa.Array.from_buffers(pa.string(), len(texts), [None, ends, letters], offset=texts.offset)
-            group = pa.table(batch.columns[:len(keys)], keys).group_by(keys, use_threads=False).aggregate([])
-            place = {row: i for i, row in enumerate(zip(*[group.column(k).to_pylist() for k in keys]))}
-            groups = np.array([place[row] for row in zip(*[c.to_pylist() for c in batch.columns[:len(keys)]])], np.int64)
-            ends = np.cumsum(pc.binary_length(texts).to_numpy())
-            cuts = [0, *(np.flatnonzero(np.diff(ends // _CHUNK)) + 1).tolist(), len(texts)]
-            for a, b in zip(cuts, cuts[1:]):
-                own, terms, n = _count(texts.slice(a, b - a), groups[a:b], size, least)
-                held.append(pa.table([*[group.column(k).take(pa.array(own)) for k in keys], terms, pa.array(n)], names))
-            if sum(map(len, held)) > _HELD:
-                held = [added(held)]
-                if len(held[0]) > _HELD // 2:
-                    yield from sifted(held.pop())
-        if held:
-            yield from sifted(added(held))
-
     fields = ", ".join(f"{k} string" for k in keys)
-    return documents.select(*keys, "text").mapInArrow(run, f"{fields}, term binary, n long")
+    return documents.select(*keys, "text").mapInArrow(
+        lambda batches: count_batches(batches, keys, size, shared.value), f"{fields}, term binary, n long")
 
 
 def _added_up(tally: DataFrame, *keys: str) -> DataFrame:

@@ -109,6 +109,25 @@ def test_terms_are_found_at_every_prefix_length(spark):
     assert sorted(len(r.term) for r in got) == [7, 8, 9, 31, 32, 33, 128, 700]
 
 
+def test_counting_many_terms_takes_little_memory():
+    """Made-up terms, 300,000 different ones; held as Python objects all at once, they would take several times as much."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [" ".join(str(i).translate(letters) for i in range(k, k + 1000)) for k in range(0, 300_000, 1000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 300, "source": ["s1", "s2"] * 150, "text": texts})
+    everything = source_divergence.Sieve(np.full(1 << 10, 2**64 - 1, np.uint64), None)
+    tracemalloc.start()
+    try:
+        counted = source_divergence.count_batches(iter([batch]), ["lang", "source"], None, everything)
+        assert sum(len(part) for part in counted) == 300_000
+        assert tracemalloc.get_traced_memory()[1] < 25_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_shares_are_exact_for_large_counts():
     import numpy as np
     for count, total, n_terms in ((0, 0, 1), (10**15, 4 * 10**15, 7), (3, 10, 3)):
