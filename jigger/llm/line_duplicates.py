@@ -37,14 +37,20 @@ BROADCAST_TEXTS = 500_000
 _PURPOSE = "lines"
 
 
+def _unspaced(line: Column) -> Column:
+    """Whether a line has characters of such scripts. They take three bytes or more, so most lines needn't be
+    searched, and in the others a single comparison passes over each Latin letter."""
+    return (F.octet_length(line) - F.char_length(line) >= 2) & line.rlike(r"(?=[\x{E00}-\x{3FFFF}])" + _UNSPACED)
+
+
 def _words(line: Column) -> Column:
-    spaced = F.when(line.rlike(_UNSPACED), F.regexp_replace(line, _UNSPACED, " $0 ")).otherwise(line)
+    spaced = F.when(_unspaced(line), F.regexp_replace(line, _UNSPACED, " $0 ")).otherwise(line)
     return F.split(F.btrim(spaced, F.lit(_SPACE)), r"[\x20\x09-\x0D]+")
 
 
 def _length(line: Column, n: Column) -> Column:
     """Length of a line of ``n`` words, where a word of an unspaced script takes two characters."""
-    return n - F.when(line.rlike(_UNSPACED), F.regexp_count(line, F.lit(_UNSPACED))).otherwise(0) / 2
+    return n - F.when(_unspaced(line), F.regexp_count(line, F.lit(_UNSPACED))).otherwise(0) / 2
 
 
 def _halves(words: Column, n: Column) -> Column:

@@ -223,3 +223,12 @@ def test_empty_tables(spark):
                    line_duplicates.remove_duplicate_lines(none), mixing.copy_counts(none), mixing.mix(none),
                    packing.pack(none, os.environ["TOKENIZER_DIR"])):
         assert result.count() == 0
+
+
+def test_scripts_without_spaces_are_recognised(spark):
+    """First and last characters of such scripts, against Latin letters and signs of two and three bytes. Made up."""
+    unspaced = ["฀", "ab ໿", "က", "៿", "é 々", "ヿ", "漢", "x\U00020000", "\U0003ffff"]
+    others = ["", "plain", "naïve café", "— €", "෿", "᠀", "ꙮ 😀"]
+    lines = spark.createDataFrame([(t,) for t in unspaced + others], "line string")
+    found = lines.where(line_duplicates._unspaced(lines["line"])).collect()
+    assert {r.line for r in found} == set(unspaced)
