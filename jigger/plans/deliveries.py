@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jigger.functions.sql import glass_sql, overflow_sql, strip_sql
 from jigger.operators import staging
-from jigger.plans.imports import merge_headers, plan_import, run_import
+from jigger.plans.imports import merge_headers, plan_small_import, run_import
 from jigger.session import new_work_dir, save_table
 from jigger.sources.catalog import CatalogStore, read_catalog
 from jigger.sources.tables import read_table
@@ -51,8 +51,9 @@ def import_into(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFra
         delivered_at = _EPOCH + dt.timedelta(microseconds=row["micros"])
         if not row["problems"]:
             own = lines.filter(F.col("delivered_at") == F.lit(delivered_at)).drop("delivered_at")
-            plan = plan_import(own, store.read(version), run_at=delivered_at)
-            version, counts = run_import(spark, plan, store, label=delivered_at.isoformat(), base=version)
+            plan = plan_small_import(own, store.read(version), run_at=delivered_at)
+            version, counts = run_import(spark, plan, store, label=delivered_at.isoformat(), base=version,
+                                         checked=True, keep=False)
         rows.append((delivered_at, row["problems"], counts["glass_type"], counts["ingredient"], counts["cocktail"],
                      counts["cocktail_ingredient"]))
     return spark.createDataFrame(rows, "delivered_at timestamp, problems array<string>, glasses bigint, "

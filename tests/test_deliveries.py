@@ -6,7 +6,8 @@ import os
 import pytest
 
 from jigger import schemas
-from jigger.plans import deliveries, duplicate_recipes
+from jigger.operators import merge
+from jigger.plans import deliveries, duplicate_recipes, imports
 from jigger.session import new_work_dir
 from jigger.sources.catalog import CatalogStore, StaleCatalog
 from tests.helpers import empty_catalog, rows, same_rows
@@ -61,6 +62,26 @@ def test_faulty_deliveries_leave_the_store_unchanged(spark, delivered):
     assert {name: rows(table) for name, table in store.read().import_tables().items()} == first
 
 
+def test_untouched_rows_are_copied_without_a_shuffle(spark, delivered):
+    """Made-up catalog with repeated recipes, NULL keys and links without a recipe: merging only the rows a delivery meets gives the same."""
+    recipe = lambda i, name, source: (i, name, None, None, None, "Old", None, None, None, None, source)
+    link = lambda recipe, ingredient: (recipe, ingredient, "a", None, None, None, None, None, None)
+    data = {"cocktail": [recipe(1, "Fizz", "menu"), recipe(2, "Fizz", "menu"), recipe(3, "Fizz", None), recipe(4, None, "menu"),
+                         recipe(5, "Flip", "menu")],
+            "cocktail_ingredient": [link(1, 7), link(2, 8), link(5, 7), link(None, 7), link(77, 7)]}
+    catalog = empty_catalog(spark).with_tables(**{
+        name: spark.createDataFrame(made, schemas.TABLE_SCHEMAS[name]) for name, made in data.items()})
+    lines = deliveries.read_deliveries(spark, delivered).where("day(delivered_at) = 5 or position = 1").drop("delivered_at")
+    lines = lines.where("name is not null")
+    small, whole = imports.plan_small_import(lines, catalog), imports.plan_import(lines, catalog)
+    for name, table in whole.catalog().import_tables().items():
+        assert same_rows(rows(small.catalog().table(name)), rows(table)), name
+    assert same_rows(rows(small.actions()), rows(whole.actions()))
+    _, others = merge.split_stored(catalog.cocktail, small.headers, ["source", "name"])
+    assert others.count() == 3
+    assert "hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()
+
+
 def test_merging_repeated_recipes_twice_changes_nothing(spark):
     """Made-up recipes: ids 3 and 9 repeat 1; those without a source stay apart."""
     recipe = lambda i, name, source: (i, name, None, None, None, None, None, None, None, None, source)
